@@ -10,11 +10,14 @@ session's shared checkpoint folder and return a small summary DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paddock.operators import audits, staging, validation
 from paddock.operators.keys import new_dimension_rows, resolve_ids
-from paddock.plans import feed_reports, stored_reports
+from paddock.plans import feed_reports, loads, stored_reports
+from paddock.session import scratch_path
 from paddock.sources.tables import Tables
+from paddock.sources.warehouse import Warehouse
 
 
 def _t(spark: SparkSession, folder: str) -> Tables:
@@ -227,3 +230,98 @@ def assign_surrogate_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Ids for horse names in the runner feed that are not stored yet (not written anywhere)."""
     t = _t(spark, folder)
     return new_dimension_rows(_runners(t), t.horses, "horse_name", "horse_id").select("horse_name", "horse_id")
+
+
+# ---- loads into a warehouse -------------------------------------------------------------
+
+def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """A new warehouse under the shared folder, holding a copy of the folder's stored tables."""
+    return Warehouse.open(spark, scratch_path(spark, "warehouse")).seed(folder)
+
+
+def _feeds(t: Tables, feed: str | None = None) -> tuple[DataFrame, DataFrame]:
+    cards, runners = _cards(t), _runners(t)
+    if feed is not None:
+        cards, runners = cards.where(F.col("feed") == feed), runners.where(F.col("feed") == feed)
+    return cards, runners
+
+
+def _reload(spark: SparkSession, folder: str, feed: str | None = None) -> DataFrame:
+    wh = open_warehouse(spark, folder)
+    cards, runners = _feeds(_t(spark, folder), feed)
+    return loads.inserted_summary(wh, loads.load(wh, cards, runners))
+
+
+def incremental_reload(spark: SparkSession, folder: str) -> DataFrame:
+    """Load both feeds into a copy of the stored tables; rows inserted per table (and quarantined)."""
+    return _reload(spark, folder)
+
+
+def load_csv_source(spark: SparkSession, folder: str) -> DataFrame:
+    """The same load restricted to the comma-separated feed (source1)."""
+    return _reload(spark, folder, "source1")
+
+
+def load_jsonl_source(spark: SparkSession, folder: str) -> DataFrame:
+    """The same load restricted to the JSON Lines feed (source2)."""
+    return _reload(spark, folder, "source2")
+
+
+def upsert_courses(spark: SparkSession, folder: str) -> DataFrame:
+    """Append unseen racecard course names to courses; returns the rows added."""
+    wh = open_warehouse(spark, folder)
+    cards, runners = _feeds(_t(spark, folder))
+    plan = loads.load(wh, cards, runners, steps={"courses"})
+    return plan.rows["courses"].select("course_id", "course_name")
+
+
+def upsert_horses(spark: SparkSession, folder: str) -> DataFrame:
+    """Append unseen runner horse names to horses; returns the rows added."""
+    wh = open_warehouse(spark, folder)
+    cards, runners = _feeds(_t(spark, folder))
+    plan = loads.load(wh, cards, runners, steps={"horses"})
+    return plan.rows["horses"].select("horse_id", "horse_name")
+
+
+def insert_races(spark: SparkSession, folder: str) -> DataFrame:
+    """Append unstored races (and their new courses), quarantine bad racecard lines; returns the races added."""
+    wh = open_warehouse(spark, folder)
+    cards, runners = _feeds(_t(spark, folder))
+    plan = loads.load(wh, cards, runners, steps={"courses", "races", "quarantine"},
+                      quarantine_of=("racecard_feed",))
+    return plan.rows["races"].select("race_id", "post_time", "course_name")
+
+
+def insert_runners(spark: SparkSession, folder: str) -> DataFrame:
+    """Append unstored runners (and their new horses), quarantine bad runner lines; returns the runners added."""
+    wh = open_warehouse(spark, folder)
+    cards, runners = _feeds(_t(spark, folder))
+    plan = loads.load(wh, cards, runners, steps={"horses", "runners", "quarantine"},
+                      quarantine_of=("runner_feed",))
+    return plan.rows["runners"].select("race_id", "cloth_number", "horse_name", "starting_price")
+
+
+class StopRequested(RuntimeError):
+    """Raised on purpose to stop a load between two table writes."""
+
+
+def resume_after_stop(spark: SparkSession, folder: str, stop_after: str = "races") -> DataFrame:
+    """Recovery drill: stop a full load right after ``stop_after`` commits, run it again, report the tables.
+
+    Returns table_name, row_count, natural_keys for the four stored tables;
+    they equal the figures of one uninterrupted load.
+    """
+    wh = open_warehouse(spark, folder)
+    cards, runners = _feeds(_t(spark, folder))
+
+    def stop(table: str) -> None:
+        if table == stop_after:
+            raise StopRequested(table)
+
+    try:
+        loads.load(wh, cards, runners, on_commit=stop)
+    except StopRequested:
+        pass
+    loads.load(wh, cards, runners)
+    return stored_reports.table_key_counts(wh.table("courses"), wh.table("horses"),
+                                           wh.table("races"), wh.table("runners"))

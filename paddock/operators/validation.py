@@ -5,8 +5,8 @@ lines need a race id, a horse name, a usable cloth number, and a race that is
 either stored or carried by a racecard line that passes its own rules.
 
 Rules are evaluated per line as array expressions (no shuffle); only the
-unknown-race rule needs a join, written as an anti-join of runner lines
-against the known race ids so that the large side is never duplicated.
+unknown-race rule needs a join, against the distinct known race ids, so a
+runner line meets at most one match and the large side is never duplicated.
 """
 
 from __future__ import annotations
@@ -32,36 +32,48 @@ def known_race_ids(staged_cards: DataFrame, races: DataFrame) -> DataFrame:
     return races.select("race_id").unionByName(carried).distinct()
 
 
-def racecard_rejections(staged_cards: DataFrame) -> DataFrame:
-    """One row per (racecard line, broken rule); repeated lines give a row each."""
+def checked_racecards(staged_cards: DataFrame) -> DataFrame:
+    """Staged racecard lines with ``rules``, the racecard rules each breaks (empty if valid)."""
     rules = _rules(
         ("missing_race_id", F.col("race_id").isNull()),
         ("missing_course_name", F.col("course_name").isNull()),
         ("bad_post_time", F.col("post_time_ts").isNull()),
     )
-    return staged_cards.select(F.lit("racecard_feed").alias("feed_table"), *POSITION, F.explode(rules).alias("rule"))
+    return staged_cards.withColumn("rules", rules)
 
 
-def runner_rejections(staged_runners: DataFrame, known_races: DataFrame) -> DataFrame:
-    """One row per (runner line, broken rule); repeated lines give a row each."""
+def checked_runners(staged_runners: DataFrame, known_races: DataFrame) -> DataFrame:
+    """Staged runner lines with ``rules``, the runner rules each breaks (empty if valid).
+
+    The unknown-race rule is a left join against the distinct known race ids
+    (at most one match per line, so the runner side is never multiplied).
+    """
+    known = known_races.select("race_id", F.lit(True).alias("_known"))
     rules = _rules(
         ("missing_race_id", F.col("race_id").isNull()),
         ("missing_horse_name", F.col("horse_name").isNull()),
         ("bad_cloth_number", F.col("cloth_int").isNull()),
+        ("unknown_race", F.col("race_id").isNotNull() & F.col("_known").isNull()),
     )
-    local = staged_runners.select(F.lit("runner_feed").alias("feed_table"), *POSITION, F.explode(rules).alias("rule"))
-    unknown = (
-        staged_runners.where(F.col("race_id").isNotNull())
-        .join(known_races, "race_id", "left_anti")
-        .select(F.lit("runner_feed").alias("feed_table"), *POSITION, F.lit("unknown_race").alias("rule"))
-    )
-    return local.unionByName(unknown)
+    return staged_runners.join(known, "race_id", "left").withColumn("rules", rules).drop("_known")
+
+
+def rejected_lines(checked: DataFrame, feed_table: str) -> DataFrame:
+    """feed_table, feed, file_day, seq, rules: one row per line copy that breaks a rule."""
+    return checked.where(F.size("rules") > 0).select(F.lit(feed_table).alias("feed_table"), *POSITION, "rules")
+
+
+def passing(checked: DataFrame) -> DataFrame:
+    """Lines that break no rule, without the rules column."""
+    return checked.where(F.size("rules") == 0).drop("rules")
 
 
 def rejections(staged_cards: DataFrame, staged_runners: DataFrame, races: DataFrame) -> DataFrame:
     """Every (feed line, broken rule), repeated lines counted each time they occur."""
     known = known_race_ids(staged_cards, races)
-    return racecard_rejections(staged_cards).unionByName(runner_rejections(staged_runners, known))
+    lines = rejected_lines(checked_racecards(staged_cards), "racecard_feed").unionByName(
+        rejected_lines(checked_runners(staged_runners, known), "runner_feed"))
+    return lines.select("feed_table", *POSITION, F.explode("rules").alias("rule"))
 
 
 def validate_feeds(staged_cards: DataFrame, staged_runners: DataFrame, races: DataFrame) -> DataFrame:

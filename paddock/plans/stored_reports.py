@@ -292,3 +292,21 @@ def find_by_name(table: DataFrame, name_col: str, name: str) -> DataFrame:
     min/max statistics exclude the name are skipped.
     """
     return table.where(F.col(name_col) == F.lit(name))
+
+
+def table_key_counts(courses: DataFrame, horses: DataFrame, races: DataFrame, runners: DataFrame) -> DataFrame:
+    """table_name, row_count, natural_keys: rows and distinct natural keys of each stored table."""
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct(*key).alias("natural_keys"))
+        .select(F.lit(name).alias("table_name"), "row_count", "natural_keys")
+        for name, df, key in (
+            ("courses", courses, ["course_name"]),
+            ("horses", horses, ["horse_name"]),
+            ("races", races, ["race_id"]),
+            ("runners", runners, ["race_id", "cloth_number"]),
+        )
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
