@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators import audits, staging, validation
 from paddock.operators.keys import new_dimension_rows, resolve_ids
-from paddock.plans import feed_reports, loads, stored_reports
+from paddock.plans import feed_reports, loads, migrations, stored_reports
 from paddock.session import scratch_path
 from paddock.sources.tables import Tables
 from paddock.sources.warehouse import Warehouse
@@ -325,3 +325,9 @@ def resume_after_stop(spark: SparkSession, folder: str, stop_after: str = "races
     loads.load(wh, cards, runners)
     return stored_reports.table_key_counts(wh.table("courses"), wh.table("horses"),
                                            wh.table("races"), wh.table("runners"))
+
+
+def migrate_missing_price_markers(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the stored runners into a warehouse and migrate missing-price texts to null there."""
+    wh = Warehouse.open(spark, scratch_path(spark, "warehouse")).seed(folder, ("runners",))
+    return migrations.migrate_missing_price_markers(wh)

@@ -118,3 +118,18 @@ def test_failed_check_writes_nothing(spark, odd, monkeypatch):
     with pytest.raises(loads.LoadCheckFailed):
         loads.load(wh, cards, runners)
     assert wh.row_counts() == before
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_migration_matches_sql_and_is_idempotent(spark, request, which):
+    from paddock.plans import migrations
+    from paddock.sources.warehouse import Warehouse
+    from paddock.session import scratch_path
+
+    folder = request.getfixturevalue(which)
+    migrated = jobs.migrate_missing_price_markers(spark, folder)
+    assert_matches_sql(migrated, folder, migrations.MIGRATE_MISSING_PRICE_MARKERS_SQL)
+    wh = Warehouse.open(spark, scratch_path(spark, "warehouse")).seed(folder, ("runners",))
+    once = sorted(map(tuple, migrations.migrate_missing_price_markers(wh).collect()), key=repr)
+    twice = sorted(map(tuple, migrations.migrate_missing_price_markers(wh).collect()), key=repr)
+    assert once == twice
