@@ -97,11 +97,13 @@ def _require_none(df: DataFrame, condition: F.Column, what: str) -> None:
 
 def plan_load(wh: Warehouse, staged_cards: DataFrame, staged_runners: DataFrame,
               steps: Iterable[str] = ALL_STEPS,
-              quarantine_of: tuple[str, ...] = ("racecard_feed", "runner_feed")) -> LoadPlan:
+              quarantine_of: tuple[str, ...] = ("racecard_feed", "runner_feed"),
+              horse_names: DataFrame | None = None) -> LoadPlan:
     """Work out, fix and check the new rows of each table in ``steps``; write nothing.
 
     ``quarantine_of`` names the feed tables whose rejected lines the
-    quarantine step takes.
+    quarantine step takes. ``horse_names`` (rows with a horse_name column)
+    supplies the horse candidates when they are not just ``staged_runners``.
     """
     steps = frozenset(steps)
     shared_folder(wh.spark)
@@ -115,7 +117,8 @@ def plan_load(wh: Warehouse, staged_cards: DataFrame, staged_runners: DataFrame,
     if steps & {"courses", "races"}:
         rows["courses"] = _fix(new_dimension_rows(staged_cards, courses, "course_name", "course_id"))
     if steps & {"horses", "runners"}:
-        rows["horses"] = _fix(new_dimension_rows(staged_runners, horses, "horse_name", "horse_id"))
+        candidates = staged_runners if horse_names is None else horse_names
+        rows["horses"] = _fix(new_dimension_rows(candidates, horses, "horse_name", "horse_id"))
 
     checked_runs = None
     if steps & {"runners", "quarantine"}:
@@ -153,9 +156,10 @@ def apply_load(wh: Warehouse, plan: LoadPlan, on_commit: Callable[[str], None] |
 
 def load(wh: Warehouse, staged_cards: DataFrame, staged_runners: DataFrame,
          steps: Iterable[str] = ALL_STEPS, on_commit: Callable[[str], None] | None = None,
-         quarantine_of: tuple[str, ...] = ("racecard_feed", "runner_feed")) -> LoadPlan:
+         quarantine_of: tuple[str, ...] = ("racecard_feed", "runner_feed"),
+         horse_names: DataFrame | None = None) -> LoadPlan:
     """Plan, check and apply one load; returns the plan with its per-table insert counts."""
-    plan = plan_load(wh, staged_cards, staged_runners, steps, quarantine_of)
+    plan = plan_load(wh, staged_cards, staged_runners, steps, quarantine_of, horse_names)
     apply_load(wh, plan, on_commit)
     return plan
 
