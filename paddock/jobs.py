@@ -16,8 +16,9 @@ from paddock.operators import audits, staging, validation
 from paddock.operators.keys import new_dimension_rows, resolve_ids
 from paddock.plans import feed_reports, loads, migrations, stored_reports
 from paddock.session import scratch_path
+from paddock.sources import layout, relational
 from paddock.sources.tables import Tables
-from paddock.sources.warehouse import Warehouse
+from paddock.sources.warehouse import WAREHOUSE_TABLES, Warehouse
 
 
 def _t(spark: SparkSession, folder: str) -> Tables:
@@ -331,3 +332,40 @@ def migrate_missing_price_markers(spark: SparkSession, folder: str) -> DataFrame
     """Copy the stored runners into a warehouse and migrate missing-price texts to null there."""
     wh = Warehouse.open(spark, scratch_path(spark, "warehouse")).seed(folder, ("runners",))
     return migrations.migrate_missing_price_markers(wh)
+
+
+def organize_tables_for_lookup(spark: SparkSession, folder: str, buckets: int = 16) -> DataFrame:
+    """Write lookup copies of runners (bucketed by race, sorted by horse) and races (by post time)."""
+    wh = open_warehouse(spark, folder)
+    by_race = wh.qualified("runners_by_race")
+    by_time = wh.qualified("races_by_time")
+    layout.write_runners_by_race(wh.table("runners"), by_race, buckets)
+    layout.write_races_by_time(wh.table("races"), by_time, buckets)
+    return layout.layout_summary(spark, {by_race: "bucketed by race_id, sorted by horse_id",
+                                         by_time: "range-partitioned and sorted by post_time"})
+
+
+def export_to_relational_store(spark: SparkSession, folder: str, url: str | None = None,
+                               properties: dict[str, str] | None = None) -> DataFrame:
+    """Load the feeds, then append the newly loaded rows to a relational database in batches of 1,000.
+
+    Without a ``url`` the rows go to an embedded Derby database in the
+    shared folder (in-process; fit for one machine, not for a cluster).
+    Returns table_name, exported, stored (rows in the database table after).
+    """
+    properties = properties or {}
+    if url is None:
+        path = scratch_path(spark, "store")
+        url = f"jdbc:derby:{path.removeprefix('file:')};create=true"
+        properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    wh = open_warehouse(spark, folder)
+    cards, runners = _feeds(_t(spark, folder))
+    plan = loads.load(wh, cards, runners)
+    out = []
+    for name in ("courses", "horses", "races", "runners"):
+        columns = [f.name for f in WAREHOUSE_TABLES[name].fields]
+        table = f"loaded_{name}"
+        exported = relational.export_rows(plan.rows[name].select(*columns), url, table, name, properties)
+        stored = relational.read_store(spark, url, table, properties).count() if exported else 0
+        out.append((name, exported, stored))
+    return spark.createDataFrame(out, "table_name string, exported bigint, stored bigint")
