@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.session import shared_folder
+from paddock.session import fix, shared_folder
 
 _LOCAL_BITS = 33  # monotonically_increasing_id puts the partition index above bit 33
 
@@ -55,7 +55,7 @@ def assign_ids(new_rows: DataFrame, key: Sequence[str], id_col: str, above: int,
         new_rows.repartitionByRange(n, *key)
         .sortWithinPartitions(*key)
         .withColumn("_row", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .transform(fix)
     )
     part = F.shiftright("_row", _LOCAL_BITS)
     offsets = (

@@ -17,7 +17,8 @@ stopped after some table writes committed is finished by simply running it
 again: the committed rows are now stored and are skipped.
 
 The new rows of each table are checkpointed to the shared folder before any
-write. Without that, the anti-join against a table would be re-evaluated
+write (id assignment checkpoints its numbered rows itself; the rest is fixed
+here). Without that, the anti-join against a table would be re-evaluated
 after the append to that table and find nothing new; with it, each table is
 written from one fixed result that survives a lost executor.
 """
@@ -35,7 +36,7 @@ from paddock.operators.keys import assign_ids, max_id, new_dimension_rows, unsee
 from paddock.operators.staging import POSITION
 from paddock.operators.validation import checked_racecards, checked_runners, known_race_ids, passing, rejected_lines
 from paddock.plans import feed_reports
-from paddock.session import shared_folder
+from paddock.session import fix, shared_folder
 from paddock.sources.warehouse import Warehouse
 
 LOAD_ORDER = ("courses", "horses", "races", "runners", "quarantine")
@@ -86,7 +87,7 @@ def new_quarantine(rejected: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _fix(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+    return df.transform(fix)
 
 
 def _require_none(df: DataFrame, condition: F.Column, what: str) -> None:
@@ -115,10 +116,10 @@ def plan_load(wh: Warehouse, staged_cards: DataFrame, staged_runners: DataFrame,
     valid_cards = passing(checked_cards)
 
     if steps & {"courses", "races"}:
-        rows["courses"] = _fix(new_dimension_rows(staged_cards, courses, "course_name", "course_id"))
+        rows["courses"] = new_dimension_rows(staged_cards, courses, "course_name", "course_id")
     if steps & {"horses", "runners"}:
         candidates = staged_runners if horse_names is None else horse_names
-        rows["horses"] = _fix(new_dimension_rows(candidates, horses, "horse_name", "horse_id"))
+        rows["horses"] = new_dimension_rows(candidates, horses, "horse_name", "horse_id")
 
     checked_runs = None
     if steps & {"runners", "quarantine"}:
@@ -130,7 +131,7 @@ def plan_load(wh: Warehouse, staged_cards: DataFrame, staged_runners: DataFrame,
         _require_none(rows["races"], F.col("course_id").isNull(), "a new race names a course without an id")
     if "runners" in steps:
         all_horses = horses.unionByName(rows["horses"])
-        rows["runners"] = _fix(new_runners(passing(checked_runs), runners, all_horses))
+        rows["runners"] = new_runners(passing(checked_runs), runners, all_horses)
         _require_none(rows["runners"], F.col("horse_id").isNull(), "a new runner names a horse without an id")
     if "quarantine" in steps:
         parts = {"racecard_feed": checked_cards, "runner_feed": checked_runs}

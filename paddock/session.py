@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,3 +33,19 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, kind: str) -> str:
     """A new, unique path under the shared folder for one run's files."""
     return f"{shared_folder(spark)}/{kind}-{uuid.uuid4().hex[:12]}"
+
+
+def fix(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder.
+
+    The rows are persisted while the checkpoint is written, so they are
+    computed once rather than once for the checkpoint job and again for
+    writing its files; the persisted copy is released afterwards. Should an
+    executor be lost meanwhile, its cached part is recomputed from lineage.
+    """
+    shared_folder(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

@@ -28,7 +28,7 @@ from paddock.operators.dedup import first_in_file_order
 from paddock.operators.staging import POSITION, stage_racecards, stage_runners
 from paddock.operators.validation import checked_racecards, checked_runners, known_race_ids, passing, rejected_lines
 from paddock.plans import loads, stored_reports
-from paddock.session import scratch_path
+from paddock.session import fix, scratch_path
 from paddock.sources.tables import RACECARD_FEED, RUNNER_FEED
 from paddock.sources.warehouse import Warehouse
 
@@ -73,7 +73,7 @@ def _runner_lines(wh: Warehouse, fresh: DataFrame, batch_id: int) -> DataFrame:
     of it and are left out, so a replayed batch does not hold its lines twice.
     """
     held = wh.table("pending_runners").where(F.col("batch_id") != batch_id)
-    return held.unionByName(fresh.withColumn("batch_id", F.lit(batch_id).cast("long"))).checkpoint(eager=True)
+    return held.unionByName(fresh.withColumn("batch_id", F.lit(batch_id).cast("long"))).transform(fix)
 
 
 def _hold(wh: Warehouse, waiting: DataFrame) -> None:
@@ -100,7 +100,7 @@ def load_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Load one micro-batch of envelope rows; hold back runner lines of races not known yet."""
     cards, fresh = _split(batch)
     runners = _runner_lines(wh, fresh, batch_id)
-    known = known_race_ids(cards, wh.table("races")).checkpoint(eager=True)
+    known = known_race_ids(cards, wh.table("races")).transform(fix)
     ready, waiting = _split_known(runners, known)
     loads.load(wh, cards, ready.drop("batch_id"), horse_names=runners)
     _hold(wh, waiting)
@@ -108,7 +108,7 @@ def load_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
 
 def finish_load(wh: Warehouse) -> None:
     """After the streams end: quarantine held runner lines, which now break the unknown-race rule."""
-    held = wh.table("pending_runners").checkpoint(eager=True)
+    held = wh.table("pending_runners").transform(fix)
     empty_cards = stage_racecards(wh.spark.createDataFrame([], RACECARD_FEED))
     loads.load(wh, empty_cards, held.drop("batch_id"), steps={"quarantine"}, quarantine_of=("runner_feed",))
     _hold(wh, held.limit(0))
@@ -148,24 +148,24 @@ def validate_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """
     cards, fresh = _split(batch)
     runners = _runner_lines(wh, fresh, batch_id)
-    checked_cards = checked_racecards(cards).checkpoint(eager=True)
+    checked_cards = checked_racecards(cards).transform(fix)
     valid_ids = passing(checked_cards).select("race_id").distinct()
-    known = wh.table("counted_races").select("race_id").unionByName(valid_ids).distinct().checkpoint(eager=True)
+    known = wh.table("counted_races").select("race_id").unionByName(valid_ids).distinct().transform(fix)
     ready, waiting = _split_known(runners, known)
     rejected = rejected_lines(checked_cards, "racecard_feed").unionByName(
         rejected_lines(checked_runners(ready.drop("batch_id"), known), "runner_feed"))
-    new = loads.new_quarantine(rejected, wh.table("quarantine")).checkpoint(eager=True)
-    new_ids = valid_ids.join(wh.table("counted_races").select("race_id"), "race_id", "left_anti").checkpoint(eager=True)
+    new = loads.new_quarantine(rejected, wh.table("quarantine")).transform(fix)
+    new_ids = valid_ids.join(wh.table("counted_races").select("race_id"), "race_id", "left_anti").transform(fix)
     wh.append("counted_races", new_ids.select("race_id", F.lit(None).cast("timestamp_ntz").alias("post_time")))
     wh.append("quarantine", new)
     _hold(wh, waiting)
 
 
 def finish_validation(wh: Warehouse) -> None:
-    held = wh.table("pending_runners").checkpoint(eager=True)
+    held = wh.table("pending_runners").transform(fix)
     known = wh.table("counted_races").select("race_id")
     rejected = rejected_lines(checked_runners(held.drop("batch_id"), known), "runner_feed")
-    wh.append("quarantine", loads.new_quarantine(rejected, wh.table("quarantine")).checkpoint(eager=True))
+    wh.append("quarantine", loads.new_quarantine(rejected, wh.table("quarantine")).transform(fix))
     _hold(wh, held.limit(0))
 
 
@@ -191,7 +191,7 @@ def count_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
     cards, _ = _split(batch)
     valid = passing(checked_racecards(cards)).withColumnRenamed("post_time_ts", "post_time")
     first = first_in_file_order(valid, ["race_id"], ["post_time"])
-    new = first.join(wh.table("counted_races").select("race_id"), "race_id", "left_anti").checkpoint(eager=True)
+    new = first.join(wh.table("counted_races").select("race_id"), "race_id", "left_anti").transform(fix)
     wh.append("counted_races", new.select("race_id", "post_time"))
     wh.replace("hourly_counts", stored_reports.races_per_hour(wh.table("counted_races")))
 
