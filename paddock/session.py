@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
+from contextlib import suppress
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -49,3 +51,25 @@ def fix(df: DataFrame) -> DataFrame:
         return cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
+
+
+def written(df: DataFrame, kind: str) -> DataFrame:
+    """Write ``df`` as Parquet in the shared folder and read it back.
+
+    Like :func:`fix` it cuts the lineage, but the rows are stored compressed
+    and by column, so later steps read only the columns they use. The folder
+    is removed when the Python process ends.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, kind)
+    df.write.parquet(path)
+    atexit.register(_remove, spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`written` made; a session that has ended already leaves it."""
+    with suppress(Exception):
+        jvm = spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
