@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.llm.decontamination import benchmark_matches
 from paddock.llm.line_dedup import drop_repeated_lines
 from paddock.llm.near_documents import near_documents
+from paddock.llm.repeated_spans import drop_repeated_spans
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,3 +24,13 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its lines, how many of them go as repeated, and a digest of the rest."""
     kept = drop_repeated_lines(_table(spark, folder, "documents"), min_chars=40, min_docs=5)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold at least 80 % of a benchmark item's five-word shingles, with the item."""
+    return benchmark_matches(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), shingle_words=5, containment=0.8)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the passages that stand in an earlier one."""
+    return drop_repeated_spans(_table(spark, folder, "documents"), min_sentences=2, min_words=20)
