@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.decontamination import benchmark_matches
 from paddock.llm.line_dedup import drop_repeated_lines
+from paddock.llm import piece_lattice
 from paddock.llm.near_documents import near_documents
 from paddock.llm.repeated_spans import drop_repeated_spans
+from paddock.llm.reply_trees import conversations, formatted, read_turns, threads, unescape
+from paddock.llm.toxicity import ToxicityModel
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,3 +39,38 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the passages that stand in an earlier one."""
     return drop_repeated_spans(_table(spark, folder, "documents"), min_sentences=2, min_words=20)
+
+
+def held_out(folds: int, fold: int) -> Column:
+    """Whether a document is kept out of training: a fixed share of the ids, by checksum."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from labels outside the held-out fifth."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = ToxicityModel.fit(docs, labels.where(~held_out(5, 0)))
+    return model.score(docs).select("doc_id", held_out(5, 0).alias("held_out"), "score", "predicted")
+
+
+def piece_file() -> str:
+    """The SentencePiece vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as piece ids, with its three most likely segmentations."""
+    return piece_lattice.encode(_table(spark, folder, "documents"), piece_file(), count=3)
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format ``conv_id, turn, role, text`` as training conversations and digest what is read back from them."""
+    told = conversations(threads(turns)).select(F.col("tree_id").alias("conv_id"), "segments", formatted(F.col("segments")).alias("whole"))
+    told = told.withColumn("turns", read_turns(F.col("whole"))).withColumn(
+        "loss", F.array_join(F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: unescape(s["text"])), "")
+    )
+    lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return told.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"), F.length("whole").cast("long").alias("formatted_chars"),
+    )
