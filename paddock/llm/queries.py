@@ -11,6 +11,7 @@ from paddock.llm.decontamination import benchmark_matches
 from paddock.llm.line_dedup import drop_repeated_lines
 from paddock.llm import piece_lattice
 from paddock.llm.near_documents import near_documents
+from paddock.llm.near_vectors import near_vectors
 from paddock.llm.repeated_spans import drop_repeated_spans
 from paddock.llm.reply_trees import conversations, formatted, read_turns, threads, unescape
 from paddock.llm.toxicity import ToxicityModel
@@ -74,3 +75,8 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"), F.length("whole").cast("long").alias("formatted_chars"),
     )
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors of one label with a cosine of at least 0.93."""
+    return near_vectors(_table(spark, folder, "embeddings"), cosine=0.93)
