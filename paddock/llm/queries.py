@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.decontamination import benchmark_matches
+from paddock.llm.hidden_markov import score_texts
 from paddock.llm.line_dedup import drop_repeated_lines
 from paddock.llm import piece_lattice
 from paddock.llm.near_documents import near_documents
@@ -80,3 +81,8 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of vectors of one label with a cosine of at least 0.93."""
     return near_vectors(_table(spark, folder, "embeddings"), cosine=0.93)
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a model of the others, next to plain word frequencies."""
+    return score_texts(_table(spark, folder, "documents"), held_out(7, 2))
