@@ -13,6 +13,7 @@ from paddock.llm.line_dedup import drop_repeated_lines
 from paddock.llm import piece_lattice
 from paddock.llm.near_documents import near_documents
 from paddock.llm.near_vectors import near_vectors
+from paddock.llm.page_text import main_text
 from paddock.llm.repeated_spans import drop_repeated_spans
 from paddock.llm.reply_trees import conversations, formatted, read_turns, threads, unescape
 from paddock.llm.toxicity import ToxicityModel
@@ -86,3 +87,8 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is under a model of the others, next to plain word frequencies."""
     return score_texts(_table(spark, folder, "documents"), held_out(7, 2))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, with its length."""
+    return main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
