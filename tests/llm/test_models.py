@@ -40,14 +40,14 @@ def test_forward_recursion_sums_over_all_paths():
 
 def test_states_beat_word_frequencies_on_texts_kept_out(texts):
     kinds = ("red green blue pink", "one two three four")
-    rows = [(k, " ".join(np.random.default_rng(k).choice(kinds[k % 2].split(), 40))) for k in range(60)] + [(900, None), (901, "unseen")]
+    rows = [(k, " ".join(np.random.default_rng(k).choice(kinds[k % 2].split(), 40))) for k in range(60)] + [(900, None), (905, "unseen")]
     found = {r.doc_id: r for r in score_texts(texts(rows), F.col("doc_id") % 5 == 0, states=2).collect()}
     assert all(found[k].score > found[k].base_score for k in range(0, 60, 5))
-    assert (found[900].n_tokens, found[900].n_known, found[901].n_tokens, found[901].n_known) == (1, 1, 2, 1)
+    assert (found[900].n_tokens, found[900].n_known, found[905].n_tokens, found[905].n_known) == (1, 1, 2, 1)
 
 
 def test_toxic_words_are_learned_and_seen_through_disguise(texts, spark):
-    rows = [(k, " ".join(np.random.default_rng(k).choice(["calm", "river", "stone", "walk"], 30)) + (" grobblefink" if k % 4 == 0 else "")) for k in range(200)]
+    rows = [(k, " ".join(np.random.default_rng(k).choice(["calm", "river", "stone", "walk"], 20 + k % 17)) + (" grobblefink" if k % 4 == 0 else "")) for k in range(200)]
     labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k, _ in rows] + [(None, 1), (5000, None)], "doc_id long, toxic int")
     model = ToxicityModel.fit(texts(rows), labels, exceptions=("grobblefink bridge",))
     asked = texts([(1, "river GR0BBLEF1NK stone"), (2, "river stone"), (3, None), (4, ""), (5, "the grobblefink bridge")])
