@@ -42,10 +42,10 @@ FEED_PRECEDENCE = ("source1", "source2")
 
 # A post time is a date and a time to the second, 'T' or a space between,
 # optionally followed by 'Z' or '+HH:MM'. The zone is dropped, not applied.
-POST_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(Z|\+[0-9]{2}:[0-9]{2})?$"
+POST_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(Z|\+[0-9]{2}:[0-9]{2})?\z"
 
 # A cloth number is a plain decimal number; its integer part is the value.
-CLOTH_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
+CLOTH_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
 
 
 def present(value: Column, feed: Column | str = "feed") -> Column:

@@ -192,7 +192,7 @@ def approx_field_size_quantiles(runners: DataFrame, races: DataFrame, accuracy:
 
 def courses_without_races(courses: DataFrame, races: DataFrame) -> DataFrame:
     """Stored courses that no stored race uses."""
-    return courses.join(races.select("course_id"), "course_id", "left_anti").select("course_id", "course_name")
+    return courses.join(races.select("course_id").distinct(), "course_id", "left_anti").select("course_id", "course_name")
 
 
 COURSES_WITHOUT_RACES_SQL = """
@@ -203,7 +203,7 @@ WHERE NOT EXISTS (SELECT 1 FROM races r WHERE r.course_id = c.course_id)
 
 def horses_without_runners(horses: DataFrame, runners: DataFrame) -> DataFrame:
     """Stored horses that have no stored runner."""
-    return horses.join(runners.select("horse_id"), "horse_id", "left_anti").select("horse_id", "horse_name")
+    return horses.join(runners.select("horse_id").distinct(), "horse_id", "left_anti").select("horse_id", "horse_name")
 
 
 HORSES_WITHOUT_RUNNERS_SQL = """

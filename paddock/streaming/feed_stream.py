@@ -169,10 +169,16 @@ def finish_validation(wh: Warehouse) -> None:
     _hold(wh, held.limit(0))
 
 
+def _count_stored(wh: Warehouse) -> None:
+    """Note the stored races that aren't noted yet; a restart finds them all and adds none."""
+    counted = wh.table("counted_races").select("race_id")
+    wh.append("counted_races", wh.table("races").select("race_id", "post_time").join(counted, "race_id", "left_anti").transform(fix))
+
+
 def run_validation(wh: Warehouse, stream: DataFrame, checkpoint: str | None = None) -> DataFrame:
     """Validate the whole stream; returns feed_table, feed, file_day, seq, rule for every broken rule."""
     checkpoint = checkpoint or scratch_path(wh.spark, "stream-checkpoint")
-    wh.append("counted_races", wh.table("races").select("race_id", "post_time"))
+    _count_stored(wh)
     (stream.writeStream.foreachBatch(_each_batch(wh, validate_batch))
      .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
     finish_validation(wh)
@@ -199,7 +205,7 @@ def count_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
 def run_hourly_counts(wh: Warehouse, stream: DataFrame, checkpoint: str | None = None) -> DataFrame:
     """Seed the counts with the stored races, follow the whole stream, return the counts by date and hour."""
     checkpoint = checkpoint or scratch_path(wh.spark, "stream-checkpoint")
-    wh.append("counted_races", wh.table("races").select("race_id", "post_time"))
+    _count_stored(wh)
     wh.replace("hourly_counts", stored_reports.races_per_hour(wh.table("counted_races")))
     (stream.writeStream.foreachBatch(_each_batch(wh, count_batch))
      .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
