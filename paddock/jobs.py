@@ -143,8 +143,10 @@ def stage_runners(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_feeds(spark: SparkSession, folder: str) -> DataFrame:
-    t = _t(spark, folder)
-    return validation.validate_feeds(_cards(t), _runners(t), t.races)
+    """Write every feed line that a load must reject to the quarantine; returns the lines' positions and broken rules."""
+    wh = open_warehouse(spark, folder, ("races",))
+    loads.load(wh, *_feeds(_t(spark, folder)), steps={"quarantine"})
+    return validation.broken_rules(wh.table("quarantine"))
 
 
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,9 +237,10 @@ def assign_surrogate_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- loads into a warehouse -------------------------------------------------------------
 
-def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """A new warehouse under the shared folder, holding a copy of the folder's stored tables."""
-    return Warehouse.open(spark, scratch_path(spark, "warehouse")).seed(folder)
+def open_warehouse(spark: SparkSession, folder: str,
+                   names: tuple[str, ...] = ("courses", "horses", "races", "runners")) -> Warehouse:
+    """A new warehouse under the shared folder, holding a copy of the folder's stored tables in ``names``."""
+    return Warehouse.open(spark, scratch_path(spark, "warehouse")).seed(folder, names)
 
 
 def _feeds(t: Tables, feed: str | None = None) -> tuple[DataFrame, DataFrame]:
@@ -270,7 +273,7 @@ def load_jsonl_source(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_courses(spark: SparkSession, folder: str) -> DataFrame:
     """Append unseen racecard course names to courses; returns the rows added."""
-    wh = open_warehouse(spark, folder)
+    wh = open_warehouse(spark, folder, ("courses",))
     cards, runners = _feeds(_t(spark, folder))
     plan = loads.load(wh, cards, runners, steps={"courses"})
     return plan.rows["courses"].select("course_id", "course_name")
@@ -278,7 +281,7 @@ def upsert_courses(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_horses(spark: SparkSession, folder: str) -> DataFrame:
     """Append unseen runner horse names to horses; returns the rows added."""
-    wh = open_warehouse(spark, folder)
+    wh = open_warehouse(spark, folder, ("horses",))
     cards, runners = _feeds(_t(spark, folder))
     plan = loads.load(wh, cards, runners, steps={"horses"})
     return plan.rows["horses"].select("horse_id", "horse_name")
@@ -286,7 +289,7 @@ def upsert_horses(spark: SparkSession, folder: str) -> DataFrame:
 
 def insert_races(spark: SparkSession, folder: str) -> DataFrame:
     """Append unstored races (and their new courses), quarantine bad racecard lines; returns the races added."""
-    wh = open_warehouse(spark, folder)
+    wh = open_warehouse(spark, folder, ("courses", "races"))
     cards, runners = _feeds(_t(spark, folder))
     plan = loads.load(wh, cards, runners, steps={"courses", "races", "quarantine"},
                       quarantine_of=("racecard_feed",))
@@ -294,10 +297,13 @@ def insert_races(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def insert_runners(spark: SparkSession, folder: str) -> DataFrame:
-    """Append unstored runners (and their new horses), quarantine bad runner lines; returns the runners added."""
+    """Append unstored runners, quarantine bad runner lines; returns the runners added.
+
+    Their new horses, races and courses are stored first, so no runner is left without its race.
+    """
     wh = open_warehouse(spark, folder)
     cards, runners = _feeds(_t(spark, folder))
-    plan = loads.load(wh, cards, runners, steps={"horses", "runners", "quarantine"},
+    plan = loads.load(wh, cards, runners, steps={"courses", "horses", "races", "runners", "quarantine"},
                       quarantine_of=("runner_feed",))
     return plan.rows["runners"].select("race_id", "cloth_number", "horse_name", "starting_price")
 

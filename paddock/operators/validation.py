@@ -76,9 +76,9 @@ def rejections(staged_cards: DataFrame, staged_runners: DataFrame, races: DataFr
     return lines.select("feed_table", *POSITION, F.explode("rules").alias("rule"))
 
 
-def validate_feeds(staged_cards: DataFrame, staged_runners: DataFrame, races: DataFrame) -> DataFrame:
-    """feed_table, feed, file_day, seq, rule: one row per broken rule of a feed position."""
-    return rejections(staged_cards, staged_runners, races).distinct()
+def broken_rules(quarantined: DataFrame) -> DataFrame:
+    """feed_table, feed, file_day, seq, rule: one row per broken rule of a quarantined feed position."""
+    return quarantined.select("feed_table", *POSITION, F.explode("rules").alias("rule")).distinct()
 
 
 def quarantine_summary(staged_cards: DataFrame, staged_runners: DataFrame, races: DataFrame) -> DataFrame:

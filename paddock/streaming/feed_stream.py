@@ -25,8 +25,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paddock.operators.dedup import first_in_file_order
-from paddock.operators.staging import POSITION, stage_racecards, stage_runners
-from paddock.operators.validation import checked_racecards, checked_runners, known_race_ids, passing, rejected_lines
+from paddock.operators.staging import stage_racecards, stage_runners
+from paddock.operators.validation import (
+    broken_rules,
+    checked_racecards,
+    checked_runners,
+    known_race_ids,
+    passing,
+    rejected_lines,
+)
 from paddock.plans import loads, stored_reports
 from paddock.session import fix, scratch_path
 from paddock.sources.tables import RACECARD_FEED, RUNNER_FEED
@@ -182,7 +189,7 @@ def run_validation(wh: Warehouse, stream: DataFrame, checkpoint: str | None = No
     (stream.writeStream.foreachBatch(_each_batch(wh, validate_batch))
      .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
     finish_validation(wh)
-    return wh.table("quarantine").select("feed_table", *POSITION, F.explode("rules").alias("rule")).distinct()
+    return broken_rules(wh.table("quarantine"))
 
 
 # ---- counting races per hour ------------------------------------------------------------

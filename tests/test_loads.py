@@ -133,3 +133,31 @@ def test_migration_matches_sql_and_is_idempotent(spark, request, which):
     once = sorted(map(tuple, migrations.migrate_missing_price_markers(wh).collect()), key=repr)
     twice = sorted(map(tuple, migrations.migrate_missing_price_markers(wh).collect()), key=repr)
     assert once == twice
+
+
+def _kept_warehouse(monkeypatch):
+    """The list that receives each warehouse a job opens, so that a test can look into it."""
+    opened, real = [], jobs.open_warehouse
+    monkeypatch.setattr(jobs, "open_warehouse", lambda *args: opened.append(real(*args)) or opened[-1])
+    return opened
+
+
+def test_inserted_runners_have_their_races(spark, small, monkeypatch):
+    opened = _kept_warehouse(monkeypatch)
+    orphans = lambda runners, races: runners.join(races, "race_id", "left_anti").count()
+    before = orphans(read_table(spark, small, "runners"), read_table(spark, small, "races"))
+    assert jobs.insert_runners(spark, small).count() > 0
+    assert orphans(opened[0].table("runners"), opened[0].table("races")) <= before
+
+
+def test_rejected_lines_are_quarantined(spark, odd, monkeypatch):
+    opened = _kept_warehouse(monkeypatch)
+    rules = jobs.validate_feeds(spark, odd)
+    kept = opened[0].table("quarantine").select("feed_table", "feed", "file_day", "seq").distinct()
+    assert kept.count() == rules.drop("rule").distinct().count() > 0
+
+
+def test_new_courses_need_no_stored_runners(spark, small, monkeypatch):
+    opened = _kept_warehouse(monkeypatch)
+    jobs.upsert_courses(spark, small)
+    assert opened[0].row_counts(("horses", "races", "runners")) == {"horses": 0, "races": 0, "runners": 0}
