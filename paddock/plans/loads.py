@@ -33,10 +33,11 @@ from pyspark.sql import functions as F
 
 from paddock.operators.dedup import first_in_file_order
 from paddock.operators.keys import assign_ids, max_id, new_dimension_rows, unseen
-from paddock.operators.staging import POSITION
+from paddock.operators.staging import POSITION, stage_racecards, stage_runners
 from paddock.operators.validation import checked_racecards, checked_runners, known_race_ids, passing, rejected_lines
 from paddock.plans import feed_reports
 from paddock.session import fix, shared_folder
+from paddock.sources.feed_files import numbered_feed_lines, require_fit
 from paddock.sources.warehouse import Warehouse
 
 LOAD_ORDER = ("courses", "horses", "races", "runners", "quarantine")
@@ -165,6 +166,18 @@ def load(wh: Warehouse, staged_cards: DataFrame, staged_runners: DataFrame,
     return plan
 
 
+def load_delivery(wh: Warehouse, root: str, on_commit: Callable[[str], None] | None = None) -> LoadPlan:
+    """Load a folder of delivered feed files.
+
+    A delivery with a missing or damaged file fails before anything is
+    written; single lines that break a rule go to the quarantine.
+    """
+    require_fit(wh.spark, root)
+    cards = stage_racecards(numbered_feed_lines(wh.spark, root, "racecards"))
+    runners = stage_runners(numbered_feed_lines(wh.spark, root, "runners"))
+    return load(wh, cards, runners, on_commit=on_commit)
+
+
 def inserted_summary(wh: Warehouse, plan: LoadPlan) -> DataFrame:
     """table_name, inserted: one row per planned table, in load order."""
     data = [(name, int(plan.counts[name])) for name in LOAD_ORDER if name in plan.counts]
