@@ -16,6 +16,8 @@ from paddock.session import written
 
 COORDINATES = 64
 MATCHES = 36
+CROWD = 50
+BLOCK = 200
 
 
 def _signed(shingle_words: int):
@@ -68,6 +70,42 @@ def _similar(shingle_words: int, percent: int):
     return run
 
 
+def _spanning(near: np.ndarray) -> list[tuple[int, int]]:
+    """Links that reach all that ``near`` reaches, at most one per row."""
+    links, left = [], np.ones(len(near), bool)
+    for start in range(len(near)):
+        open_rows, left[start] = [start] if left[start] else [], False
+        while open_rows:
+            row = open_rows.pop()
+            found = np.flatnonzero(near[row] & left)
+            left[found] = False
+            links.extend((row, other) for other in found)
+            open_rows.extend(found)
+    return links
+
+
+def _linked_in_block(shingle_words: int, percent: int):
+    def run(block: pa.Table) -> pa.Table:
+        hashes = WordHashes()
+        sets = [np.unique(shingles(hashes.of(words(text.as_py())), shingle_words)) for text in block.column("body")]
+        sizes = np.array([len(members) for members in sets])
+        _, shingle, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        shared = holders[shingle] > 1
+        row, column = np.repeat(np.arange(len(sets)), sizes)[shared], (np.cumsum(holders > 1) - 1)[shingle[shared]]
+        both, width = np.zeros((len(sets), len(sets))), 20_000
+        for start in range(0, int((holders > 1).sum()), width):
+            here = (column >= start) & (column < start + width)
+            grid = np.zeros((len(sets), width), np.float32)
+            grid[row[here], column[here] - start] = 1
+            both += grid @ grid.T
+        links = _spanning(100 * both >= percent * (sizes[:, None] + sizes - both))
+        ids = block.column("doc_id").to_numpy()
+        a, b = np.array(links, int).reshape(-1, 2).T
+        return pa.table({"a": pa.array(ids[a], pa.int64()), "b": pa.array(ids[b], pa.int64())})
+
+    return run
+
+
 def near_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of word shingles overlap by at least ``percent`` of their union.
 
@@ -90,8 +128,11 @@ def near_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -
     Within a posting, documents first meet one leader; what that unites is not
     compared again, so a group of thousands of near copies costs thousands of
     comparisons. Then all documents that share a posting and are still apart
-    are paired, unless too few of their shingles occur in any other of them for
-    a link. The closest pair of every two groups is confirmed first, and the
+    are compared, unless too few of their shingles occur in any other of them
+    for a link. Where more than ``CROWD`` share a posting, they are dealt into
+    blocks; a task compares the full sets of two blocks and returns only links
+    that join what it found, so no pairs are written out. The others are
+    paired; the closest pair of every two groups is confirmed first, and the
     rest only where the groups stay apart, so no link between groups is lost.
     """
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("body"))
@@ -152,6 +193,21 @@ def near_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -
         .where(f"100 * a_common >= {percent} * a_n"),
         "postings-open",
     )
+    large = one.groupBy("post").agg(F.count("*").alias("n"), F.min("a").alias("first")).where(F.col("n") > CROWD)
+    crowds = written(components(one.join(large, "post").select("first", "a").distinct().toDF("a", "b")), "crowds")
+    blocks = crowds.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    own, other = F.pmod(F.xxhash64("node"), "blocks"), F.col("other")
+    dealt = (
+        crowds.join(blocks, "component")
+        .select("component", F.col("node").alias("doc_id"), "blocks", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .where("own <> other or blocks = 1")
+        .select("component", "doc_id", F.least("own", other).alias("low"), F.greatest("own", other).alias("high"))
+    )
+    links = links.union(written(
+        dealt.join(bodies, "doc_id").groupBy("component", "low", "high").applyInArrow(_linked_in_block(shingle_words, percent), "a long, b long"),
+        "links",
+    ))
+    one = one.join(large, "post", "left_anti")
     two = one.select("post", *(F.col(c).alias(c.replace("a", "b", 1)) for c in one.columns if c != "post"))
     needed = f"{percent} * (a_n + b_n) <= {100 + percent} * least(a_common, b_common)"
     left = written(likely(one.join(two, "post").where("a_g < b_g").where(needed).select("a", "b", "a_g", "b_g").distinct()), "pairs-apart")

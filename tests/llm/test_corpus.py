@@ -25,6 +25,19 @@ def shingles(text: str, size: int) -> set:
     return {tuple(words[k : k + size]) for k in range(max(1, len(words) - size + 1))} if words else set()
 
 
+def groups(sets: dict[int, set]) -> dict[int, int]:
+    """The smallest id that each set reaches over sets that overlap by 80 % of their union."""
+    group = {i: i for i in sets}
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) > 0]
+    for _ in sets:
+        before = dict(group)
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+        if group == before:
+            break
+    return group
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(k, k + 1) for k in range(100, 160)] + [(1, k) for k in range(2, 40)] + [(70, 70), (None, 5)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
@@ -41,20 +54,26 @@ def test_near_documents_equal_all_pairs(texts):
         rows.append((k, " ".join(copy)))
     rows += [(100 + k, " ".join(prose(k + 50, 30))) for k in range(20)] + [(200, "a b c"), (201, "A b\nc"), *ODD]
     sets = {i: shingles(t, 4) for i, t in rows if i is not None}
-    group = {i: i for i in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
-        if all(group[group[i]] == group[i] for i in group):
-            break
+    group = groups(sets)
     found = near_documents(texts(rows), shingle_words=4).collect()
     assert len(found) == len(rows)
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found if r.doc_id is not None} == {i: (len(sets[i]), group[i]) for i in sets}
     assert near_documents(texts([])).count() == 0
 
 
+def test_a_crowd_of_texts_just_too_far_apart_keeps_its_few_links(texts):
+    base, rows = prose(7, 120), []
+    for k in range(230):
+        rng, copy = random.Random(k // 2 if k < 60 else k), list(base)
+        for place, at in enumerate(rng.sample(range(3, 117), 3)):
+            copy[at] = f"edit{k}x{at}" if place == 0 or k >= 60 else f"pair{k // 2}x{at}"
+        rows.append((k, " ".join(copy)))
+    sets = {i: shingles(t, 4) for i, t in rows}
+    expected = groups(sets)
+    assert 100 < len(set(expected.values())) < 230
+    assert {r.doc_id: r.component_id for r in near_documents(texts(rows), shingle_words=4).collect()} == expected
+
+
 def test_lines_go_except_from_the_last_document(texts):
     line = "this line is long enough to be counted as repeated"
     rows = [(k, f"own {k}\n  {line.upper()} \nend\n{line}") for k in range(5)] + ODD
