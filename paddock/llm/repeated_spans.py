@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from paddock.llm.words import WordHashes, words
 from paddock.session import written
 
 SENTENCE = re.compile(rb"[^.!?\n]*(?:[.!?]+\s*|\n\s*|\Z)")
+WORD = re.compile(rb"\S+\s*")
 _FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
@@ -22,16 +24,56 @@ def sentences(text: bytes) -> list[bytes]:
     return [part for part in SENTENCE.findall(text) if part]
 
 
+def _inner_cuts(sizes: np.ndarray, tokens: np.ndarray, min_sentences: int, min_words: int) -> np.ndarray:
+    """Where sentences of more than ``min_words`` words are cut inside, counted in words from the start of the text.
+
+    They are cut after each word whose hash is the lowest around it, so that a
+    passage is cut alike wherever in a sentence it stands. Pieces that are still
+    too long, as where few words alternate, are cut by length, so that every
+    such sentence has at least ``min_sentences`` pieces.
+    """
+    cut = np.repeat(sizes > min_words, sizes)
+    ends, at = np.cumsum(sizes), np.flatnonzero(cut)
+    if not len(at):
+        return at
+    longest = max(1, min_words // max(1, min_sentences - 1))
+    reach = max(1, longest // 4)
+    place = at + reach * (np.repeat(np.arange(len(sizes)), sizes)[at] + 1)
+    around = np.full(len(tokens) + reach * (len(sizes) + 1), 2**64 - 1, np.uint64)
+    around[place] = own = tokens[at]
+    lowest = np.ones(len(at), bool)
+    for k in range(1, reach + 1):
+        lowest &= (own < around[place - k]) & (own <= around[place + k])
+    cuts = np.setdiff1d(at[lowest] + 1, ends)
+    bounds = np.union1d(cuts, np.append(ends, 0))
+    wide = np.flatnonzero((np.diff(bounds) > longest) & cut[bounds[:-1]])
+    return np.sort(np.concatenate((cuts, *(np.arange(bounds[n] + longest, bounds[n + 1], longest) for n in wide))))
+
+
+def _parts(text: bytes, hashes: WordHashes, min_sentences: int, min_words: int) -> list[bytes]:
+    """The sentences of a text, long ones in pieces; joined, the parts are the text."""
+    whole = sentences(text)
+    tokens = [words(s) for s in whole]
+    sizes = np.array([len(t) for t in tokens], np.int64)
+    cuts, ends, parts = _inner_cuts(sizes, hashes.of([w for t in tokens for w in t]), min_sentences, min_words), np.cumsum(sizes), []
+    for sentence, begin, end in zip(whole, ends - sizes, ends, strict=True):
+        inner = cuts[np.searchsorted(cuts, begin, "right") : np.searchsorted(cuts, end)] - begin
+        stops = [m.end() for m in WORD.finditer(sentence)] if len(inner) else []
+        parts += [sentence[a:b] for a, b in pairwise([0, *(stops[n - 1] for n in inner), len(sentence)])]
+    return parts
+
+
 def _runs(text: bytes, hashes: WordHashes, min_sentences: int, min_words: int, powers: list[np.ndarray]):
-    """From each sentence on, the shortest run with enough sentences and words: start, end and two hashes of its words."""
+    """From each part on, the shortest run with enough parts and words: start, end and two hashes of its words."""
     parts = [words(s) for s in sentences(text)]
-    ends = np.cumsum([len(p) for p in parts], dtype=np.int64)
-    begins = np.concatenate(([0], ends[:-1])) if len(parts) else ends
+    sizes = np.array([len(p) for p in parts], np.int64)
+    tokens = hashes.of([w for p in parts for w in p])
+    ends = np.sort(np.concatenate((np.cumsum(sizes), _inner_cuts(sizes, tokens, min_sentences, min_words))))
+    begins = np.concatenate(([0], ends[:-1])) if len(ends) else ends
     stop = np.searchsorted(ends, begins + min_words) + 1
-    stop = np.maximum(stop, np.arange(len(parts)) + min_sentences)
-    start = np.flatnonzero((stop <= len(parts)) & (ends > begins))
+    stop = np.maximum(stop, np.arange(len(ends)) + min_sentences)
+    start = np.flatnonzero((stop <= len(ends)) & (ends > begins))
     stop = stop[start]
-    tokens = hashes.of([w for p in parts for w in p])
     found = []
     for factor, inverse in powers:
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(tokens * _powers(factor, len(tokens)), dtype=np.uint64)))
@@ -62,46 +104,52 @@ def _spans(min_sentences: int, min_words: int):
     return run
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts, counts, gone = [], [], []
-        for body, spans in zip(batch.column("body"), batch.column("spans"), strict=True):
-            parts = sentences(body.as_py())
-            covered = {n for s in spans.as_py() for n in range(s["start"], s["stop"])}
-            texts.append(b"".join(p for n, p in enumerate(parts) if n not in covered).decode())
-            counts.append(len(parts))
-            gone.append(len(covered))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(gone, pa.int64()), pa.array(texts)],
-                                         ["doc_id", "n_sentences", "n_removed", "text"])
+def _cut(min_sentences: int, min_words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            texts, gone = [], []
+            for body, spans in zip(batch.column("body"), batch.column("spans"), strict=True):
+                covered = {n for s in spans.as_py() for n in range(s["start"], s["stop"])}
+                parts = _parts(body.as_py(), hashes, min_sentences, min_words)
+                texts.append(b"".join(p for n, p in enumerate(parts) if n not in covered).decode())
+                gone.append(len(covered))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(gone, pa.int64()), pa.array(texts)], ["doc_id", "n_removed", "text"])
+
+    return run
 
 
 def drop_repeated_spans(docs: DataFrame, min_sentences: int = 2, min_words: int = 20) -> DataFrame:
     """Remove sentences covered by a run that stands earlier in the same or another document.
 
     Returns one row per row of ``docs(doc_id, text)``: ``doc_id``,
-    ``n_removed`` (sentences taken out) and ``text`` (what is left; unchanged
-    where nothing repeats). "Earlier" means a smaller id, or the same id and
-    an earlier sentence, so every repeated passage survives once.
+    ``n_removed`` (sentences taken out, long ones counted by their pieces) and
+    ``text`` (what is left; unchanged where nothing repeats). "Earlier" means a
+    smaller id, or the same id and a run that ends before this one starts, so
+    every repeated passage survives once.
 
     From each sentence on, the shortest run of at least ``min_sentences``
     sentences and ``min_words`` words is hashed; runs are compared over all
     documents without regard to the case of A-Z or to white space. A long
     passage is covered by its overlapping runs, and short phrases that recur
-    by chance are left alone. Null and empty texts, and documents without an
-    id, come back as they are.
+    by chance are left alone. A sentence of more than ``min_words`` words is
+    cut into pieces that count as sentences, so it goes also where it repeats
+    alone, and so do passages of text without sentence marks, up to the pieces
+    at their edges. Null and empty texts, and documents without an id, come
+    back as they are.
     """
     texts = docs.where("doc_id is not null and text <> ''").select("doc_id", F.col("text").cast("binary").alias("body"))
     spans = written(
         texts.mapInArrow(_spans(min_sentences, min_words), "doc_id long, start long, stop long, high long, low long"), "sentence-runs"
     )
     first = (
-        spans.groupBy("high", "low").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+        spans.groupBy("high", "low").agg(F.min(F.struct("doc_id", "start", "stop")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     )
     later = written(
-        spans.join(first, ["high", "low"]).where("doc_id <> first.doc_id or start <> first.start")
+        spans.join(first, ["high", "low"]).where("doc_id <> first.doc_id or start >= first.stop")
         .groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans")),
         "later-runs",
     )
-    cut = texts.join(later, "doc_id").mapInArrow(_cut, "doc_id long, n_sentences long, n_removed long, text string")
+    cut = texts.join(later, "doc_id").mapInArrow(_cut(min_sentences, min_words), "doc_id long, n_removed long, text string")
     whole = docs.select("doc_id", "text").join(later, "doc_id", "left_anti").select("doc_id", F.lit(0).cast("long").alias("n_removed"), "text")
-    return whole.unionByName(cut.drop("n_sentences"))
+    return whole.unionByName(cut)

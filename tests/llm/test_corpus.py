@@ -126,6 +126,17 @@ def test_repeated_passages_stay_once(texts):
     assert all((found[k].text, found[k].n_removed) == (f"{own(k)} {own(k + 50)}", 6) for k in range(1, 5))
 
 
+def test_repeated_text_without_sentence_marks_goes(texts):
+    long, own = " ".join(prose(1, 300)), lambda k, n: " ".join(prose(100 + k, n))
+    few = " ".join(["a, b, c, d,", "b, a, d, c,"][k * k % 7 % 2] for k in range(40))
+    rows = [(1, f"{own(1, 9)}. {long}."), (2, f"{own(2, 9)}. {long}. {own(3, 9)}."), (3, f"{own(4, 33)} {long} {own(5, 33)}"), (4, few), (5, few), (6, "x " * 500)]
+    found = {r.doc_id: r.text for r in drop_repeated_spans(texts(rows)).collect()}
+    assert found[1] == rows[0][1] and found[4] == few and found[5] == ""
+    assert found[2].startswith(own(2, 9)) and found[2].endswith(own(3, 9) + ".") and len(found[2].split()) < 18 + 30
+    assert found[3].startswith(own(4, 33)) and found[3].endswith(own(5, 33)) and len(found[3].split()) < 66 + 60
+    assert 20 <= len(found[6].split()) <= 60
+
+
 @pytest.mark.parametrize("run", [drop_repeated_lines, drop_repeated_spans])
 def test_empty_tables_give_empty_results(texts, run):
     assert run(texts([])).count() == 0
