@@ -64,7 +64,7 @@ def _parts(text: bytes, hashes: WordHashes, min_sentences: int, min_words: int)
 
 
 def _runs(text: bytes, hashes: WordHashes, min_sentences: int, min_words: int, powers: list[np.ndarray]):
-    """From each part on, the shortest run with enough parts and words: start, end and two hashes of its words."""
+    """The shortest runs with enough parts and words that start or end with each part: start, end and two hashes of their words."""
     parts = [words(s) for s in sentences(text)]
     sizes = np.array([len(p) for p in parts], np.int64)
     tokens = hashes.of([w for p in parts for w in p])
@@ -72,8 +72,12 @@ def _runs(text: bytes, hashes: WordHashes, min_sentences: int, min_words: int, p
     begins = np.concatenate(([0], ends[:-1])) if len(ends) else ends
     stop = np.searchsorted(ends, begins + min_words) + 1
     stop = np.maximum(stop, np.arange(len(ends)) + min_sentences)
-    start = np.flatnonzero((stop <= len(ends)) & (ends > begins))
-    stop = stop[start]
+    start = np.searchsorted(begins, ends - min_words, "right") - 1
+    start = np.minimum(start, np.arange(len(ends)) + 1 - min_sentences)
+    first, last = np.flatnonzero((stop <= len(ends)) & (ends > begins)), np.flatnonzero((start >= 0) & (ends > begins))
+    # Most runs are the shortest from both ends.
+    both = np.unique(np.concatenate((first * (len(ends) + 1) + stop[first], start[last] * (len(ends) + 1) + last + 1)))
+    start, stop = np.divmod(both, len(ends) + 1)
     found = []
     for factor, inverse in powers:
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(tokens * _powers(factor, len(tokens)), dtype=np.uint64)))
@@ -128,11 +132,12 @@ def drop_repeated_spans(docs: DataFrame, min_sentences: int = 2, min_words: int
     smaller id, or the same id and a run that ends before this one starts, so
     every repeated passage survives once.
 
-    From each sentence on, the shortest run of at least ``min_sentences``
-    sentences and ``min_words`` words is hashed; runs are compared over all
-    documents without regard to the case of A-Z or to white space. A long
-    passage is covered by its overlapping runs, and short phrases that recur
-    by chance are left alone. A sentence of more than ``min_words`` words is
+    For each sentence, the shortest runs of at least ``min_sentences``
+    sentences and ``min_words`` words that start and that end with it are
+    hashed; runs are compared over all documents without regard to the case of
+    A-Z or to white space. The runs cover every sentence of a passage, also
+    short ones at its end, and short phrases that recur by chance are left
+    alone. A sentence of more than ``min_words`` words is
     cut into pieces that count as sentences, so it goes also where it repeats
     alone, and so do passages of text without sentence marks, up to the pieces
     at their edges. Null and empty texts, and documents without an id, come

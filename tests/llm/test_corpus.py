@@ -126,6 +126,14 @@ def test_repeated_passages_stay_once(texts):
     assert all((found[k].text, found[k].n_removed) == (f"{own(k)} {own(k + 50)}", 6) for k in range(1, 5))
 
 
+def test_short_sentences_that_close_a_repeated_passage_go(texts):
+    sentence = lambda k, n: " ".join(prose(k, n)).capitalize() + "."
+    passage = " ".join(sentence(k, n) for k, n in enumerate((12, 14, 60, 3, 2, 1)))
+    rows = [(1, passage), (2, passage), (3, f"{sentence(50, 30)} {passage} {sentence(51, 5)}"), (4, f"{sentence(3, 3)} {sentence(4, 2)}")]
+    found = {r.doc_id: r.text for r in drop_repeated_spans(texts(rows)).collect()}
+    assert found == {1: passage, 2: "", 3: f"{sentence(50, 30)} {sentence(51, 5)}", 4: rows[3][1]}
+
+
 def test_repeated_text_without_sentence_marks_goes(texts):
     long, own = " ".join(prose(1, 300)), lambda k, n: " ".join(prose(100 + k, n))
     few = " ".join(["a, b, c, d,", "b, a, d, c,"][k * k % 7 % 2] for k in range(40))
