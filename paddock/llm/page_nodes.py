@@ -8,14 +8,20 @@ from html import unescape
 
 import numpy as np
 
+_END = r"(?![\w:-])"
+_ATTRIBUTES = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*"
+# An element that isn't text, with elements of its kind inside it.
+_WITHIN = rf"[^<]*+(?:(?:<(?!/?(?P=part){_END})|<(?P=part){_END}{_ATTRIBUTES}(?:(?<=/)>|>[^<]*+(?:<(?!/?(?P=part){_END})[^<]*+)*+</(?P=part)\s*>))[^<]*+)*+</(?P=part)\s*>"
+#: Scripts, styles and text areas without an end tag run to the end of the page; of other skipped elements without one, only the tag goes.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|svg|iframe|head|select|textarea|button)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<",
+    rf"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea){_END}{_ATTRIBUTES}>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<svg{_END}{_ATTRIBUTES}(?<=/)>|<(?P<part>noscript|template|svg|iframe|title|select|button){_END}{_ATTRIBUTES}>(?:{_WITHIN})?|</?head{_END}{_ATTRIBUTES}>"
+    rf"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>{_ATTRIBUTES})>|<[!?][^>]*>|[^<]+|<",
     re.S | re.I,
 )
 NAMES = re.compile(r"(?:class|id|role|itemprop|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr circle ellipse line path polygon polyline rect use".split())
 #: An opening tag ends an open one of its group.
 ENDING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 PARAGRAPH_ENDING = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol pre section table ul".split())

@@ -83,6 +83,17 @@ def test_best_reply_paths_become_conversations(spark):
     assert turns == {(1, 1): [("user", "hi"), ("assistant", "a~1</turn>")], (1, 2): [("user", "hi"), ("assistant", ""), ("user", "x")], (2, 1): [("", "~0")]}
 
 
+def test_text_after_skipped_elements_without_an_end_tag_stays():
+    # Broken markup made up for the test.
+    said = lambda html: " ".join("".join(text for _, text in read(html)[1]).split())
+    assert said("<html><head><title>Name</title><meta charset=utf-8><style>p {}</style><body><p>One</p>") == "One"
+    assert said("<head><title>Name</title><p>One") == "One"
+    assert said('<div><svg width="1"/><p>One</p><svg><path d="M0"/></svg><p>Two</p></div>') == "One Two"
+    assert said("<svg><svg><text>x</text></svg><text>y</text></svg><p>One</p><svg><path/><p>Two") == "One Two"
+    assert said("<iframe src=a><p>One</p><iframe>x</iframe><p>Two</p><button-row>Three</button-row>") == "One Two Three"
+    assert said("<p>One</p><script>if (a) '<p>Two</p>'") == "One"
+
+
 def test_main_text_of_pages_with_other_layouts(spark):
     pages, wanted = [(-1, None), (-2, ""), (-3, "<p>")], {-1: "", -2: "", -3: ""}
     for seed in range(90_000, 90_100):
