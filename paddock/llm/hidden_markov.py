@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,6 @@ from paddock.llm.words import words
 from paddock.session import written
 
 END = b""
-FREQUENT = 50_000
 COMMON = 200_000
 SEGMENT = 256
 COUNTS_KEPT = 300_000
@@ -41,7 +40,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass(frozen=True)
 class States:
-    """Chances to start in a state, to move between states, and of each frequent word (the last: any other word) in a state."""
+    """Chances to start in a state and to move between states, and how much likelier than overall each word is in a state."""
 
     start: np.ndarray
     move: np.ndarray
@@ -49,9 +48,9 @@ class States:
 
     @classmethod
     def random(cls, states: int, shares: np.ndarray, seed: int = 5) -> States:
-        say = shares[:, None] * np.exp(np.random.default_rng(seed).normal(size=(len(shares), states)))
+        say = np.exp(np.random.default_rng(seed).normal(size=(len(shares), states)))
         move = np.full((states, states), 0.1 / states) + 0.9 * np.eye(states)
-        return cls(np.full(states, 1 / states), move, say / say.sum(axis=0))
+        return cls(np.full(states, 1 / states), move, say / (shares @ say + 1 - shares.sum()))
 
     def likelihoods(self, ids: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Natural log-likelihood of each sequence: the forward recursion, scaled at every step, over all sequences side by side."""
@@ -97,44 +96,78 @@ class States:
         return starts, moves * self.move, spoken
 
 
-def _ragged(batch: pa.RecordBatch, kept: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    column = batch.column("ids")
-    ends = column.offsets.to_numpy().astype(np.int64)
-    return np.minimum(column.values.to_numpy(), kept), ends[:-1], np.diff(ends)
+def _leanings(spoken: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    """How much likelier than overall words are in each state, from their expected counts by state; every word counts once more, as states usually share it."""
+    return (spoken / usual + 1) / (spoken.sum(axis=1, keepdims=True) + 1)
 
 
-def _expectations(model: States):
-    kept, states = len(model.say) - 1, len(model.start)
+def _ragged(batch: pa.RecordBatch, common: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.StructArray]:
+    """Numbers of words, where texts begin and their sizes; and the uncommon words, numbered on from the common ones over all texts."""
+    column, rare = batch.column("ids"), batch.column("rare")
+    ends, first = column.offsets.to_numpy().astype(np.int64), rare.offsets.to_numpy().astype(np.int64)
+    ids = column.values.to_numpy()[ends[0] : ends[-1]].astype(np.int64)
+    ids += np.where(ids >= common, np.repeat(first[:-1] - first[0], np.diff(ends)), 0)
+    # Each text's uncommon words arrive in any order.
+    words_ = rare.values.slice(first[0], first[-1] - first[0])
+    place = words_.field("place").to_numpy() + np.repeat(first[:-1] - first[0], np.diff(first))
+    return ids, ends[:-1] - ends[0], np.diff(ends), words_.take(pa.array(np.argsort(place)))
+
+
+def _with_rare(model: States, usual: np.ndarray, rare: pa.StructArray) -> States:
+    """The model with the uncommon words of some texts after the common ones; words without counts lean to no state."""
+    spoken = np.column_stack([rare.field(f"s{n}").fill_null(0.0).to_numpy(zero_copy_only=False) for n in range(len(usual))])
+    return replace(model, say=np.vstack((model.say, _leanings(spoken, usual))))
+
+
+def _expectations(model: States, usual: np.ndarray):
+    common, states = len(model.say), len(model.start)
+    names = ["row", *(f"s{n}" for n in range(states))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = [np.zeros((1, states)), np.zeros((states, states)), np.zeros_like(model.say)]
+        usually = np.zeros((1, states))
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
-                ids, begins, sizes = _ragged(batch.slice(at, 1000), kept)
+                ids, begins, sizes, rare = _ragged(batch.slice(at, 1000), common)
                 parts = -(-sizes // SEGMENT)
                 nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
                 own = np.repeat(begins, parts) + nth * SEGMENT
-                for total, more in zip(sums, model.expected(ids, own, np.minimum(np.repeat(begins + sizes, parts) - own, SEGMENT), nth == 0), strict=True):
+                starts, moves, spoken = _with_rare(model, usual, rare).expected(ids, own, np.minimum(np.repeat(begins + sizes, parts) - own, SEGMENT), nth == 0)
+                usually += spoken.sum(axis=0)
+                for total, more in zip(sums, (starts, moves, spoken[:common]), strict=True):
                     total += more
-        # Words are numbered from 0, moves from -1 down, and the start comes last.
-        table = np.vstack((sums[2], sums[1], sums[0]))
-        keys = np.concatenate((np.arange(kept + 1), -1 - np.arange(states + 1)))
+                if len(rare):
+                    yield pa.RecordBatch.from_arrays([rare.field("row"), *(pa.array(c) for c in spoken[common:].T)], names)
+        # Words are numbered from 0, moves from -1 down, then come the start and the words of each state.
+        table = np.vstack((sums[2], sums[1], sums[0], usually))
+        keys = np.concatenate((np.arange(common), -1 - np.arange(states + 2)))
         used = table.any(axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(keys[used]), *(pa.array(c) for c in table[used].T)], ["row", *(f"s{n}" for n in range(states))])
+        yield pa.RecordBatch.from_arrays([pa.array(keys[used]), *(pa.array(c) for c in table[used].T)], names)
 
     return run
 
 
-def _trained(model: States, encoded: DataFrame, shares: np.ndarray) -> States:
-    """One Baum-Welch round over all texts: expected counts are added up across partitions, then turned into chances."""
-    states = len(model.start)
+def _trained(model: States, usual: np.ndarray, encoded: DataFrame) -> tuple[States, np.ndarray, DataFrame]:
+    """One Baum-Welch round over all texts: the new model, the usual share of each state, and the expected counts of all words."""
+    states, common = len(model.start), len(model.say)
     names = [f"s{n}" for n in range(states)]
-    rows = encoded.select("ids").mapInArrow(_expectations(model), "row long, " + ", ".join(f"{n} double" for n in names))
-    sums = rows.groupBy("row").agg(*(F.sum(n).alias(n) for n in names)).toPandas().set_index("row")
-    table = lambda keys: sums.reindex(keys, fill_value=0.0)[names].to_numpy()
-    say = table(range(len(model.say))) + SMOOTHING * len(shares) * shares[:, None]
-    move, start = table(range(-1, -1 - states, -1)) + SMOOTHING, table([-1 - states])[0] + SMOOTHING
-    return States(start / start.sum(), move / move.sum(axis=1, keepdims=True), say / say.sum(axis=0))
+    rows = encoded.select("ids", "rare").mapInArrow(_expectations(model, usual), "row long, " + ", ".join(f"{n} double" for n in names))
+    sums = written(rows.groupBy("row").agg(*(F.sum(n).alias(n) for n in names)), "expected-counts")
+    found = sums.where(F.col("row") < common).toArrow()
+    table = np.zeros((common + states + 2, states))
+    table[found["row"].to_numpy()] = np.column_stack([found[n].to_numpy() for n in names])
+    # Negative numbers count from the end of the table.
+    move, start, usual = table[-1 : -1 - states : -1] + SMOOTHING, table[-1 - states] + SMOOTHING, np.maximum(table[-2 - states], 1e-9)
+    usual = usual / usual.sum()
+    return States(start / start.sum(), move / move.sum(axis=1, keepdims=True), _leanings(table[:common], usual)), usual, sums
+
+
+def _with_counts(encoded: DataFrame, uses: DataFrame, sums: DataFrame | None, states: int) -> DataFrame:
+    """Texts with their uncommon words, each with its expected counts by state."""
+    names = [f"s{n}" for n in range(states)]
+    known = uses.join(sums, "row", "left") if sums else uses.select("*", *(F.lit(None).cast("double").alias(n) for n in names))
+    rare = known.groupBy("doc_id").agg(F.collect_list(F.struct("place", "row", "n", *names)).alias("rare"))
+    return encoded.drop("rare").join(rare, "doc_id", "left")
 
 
 def score_texts(docs: DataFrame, held_out: Column, states: int = 6, rounds: int = 4) -> DataFrame:
@@ -146,12 +179,11 @@ def score_texts(docs: DataFrame, held_out: Column, states: int = 6, rounds: int
     ``base_score`` (smoothed word frequencies) and ``score`` (the model), both
     log10 probabilities of the text.
 
-    States tell the ``FREQUENT`` words apart and take all others as one kind of
-    word, whose members follow their smoothed frequencies. So the model stays
-    small enough for every task, while the counts of all words, which grow with
-    the corpus, stay in a table: the ``COMMON`` words travel with the tasks and
-    the rest is joined. Training cuts texts into segments; scoring runs over
-    whole texts. Without any training text, all words count as unseen.
+    States learn how often they say each word of the training texts. What the
+    ``COMMON`` words lean to travels with the tasks; the counts of all others,
+    which grow with the corpus, stay in a table that is joined to the texts in
+    every round and for scoring. Training cuts texts into segments; scoring
+    runs over whole texts. Without any training text, all words count as unseen.
     """
     texts = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("text").cast("binary").alias("body"))
     counts = written(texts.where("not held_out").mapInArrow(_counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
@@ -159,73 +191,54 @@ def score_texts(docs: DataFrame, held_out: Column, states: int = 6, rounds: int
     common = [(bytes(row.word), row.n) for row in counts.orderBy(F.desc("n"), "word").limit(COMMON).collect()]
     numbers = {word: n for n, (word, _) in enumerate(common)}
     seen = np.array([n for _, n in common], float)
-    frequent = min(FREQUENT, len(common))
-    other = total - seen[:frequent].sum()
-    shares = np.concatenate((seen[:frequent], [other + 1])) / (total + 1)
-    encoded = written(texts.mapInArrow(_numbered(numbers), "doc_id long, held_out boolean, ids array<int>"), "numbered-words")
-    model = States.random(states, shares)
+    encoded = written(texts.mapInArrow(_numbered(numbers), "doc_id long, held_out boolean, ids array<int>, rare array<binary>"), "numbered-words")
+    numbered = counts.select("word", "n", (F.monotonically_increasing_id() + len(common)).alias("row"))
+    uses = encoded.select("doc_id", "held_out", F.posexplode("rare").alias("place", "word")).join(numbered, "word", "left").drop("word")
+    uses, sums = written(uses, "uncommon-words"), None
+    model, usual = States.random(states, (seen + 1) / (total + kinds + 1)), np.full(states, 1 / states)
     for _ in range(rounds if total else 0):
-        model = _trained(model, encoded.where("not held_out"), shares)
-    rare = texts.mapInArrow(_uncommon(numbers), "doc_id long, word binary, times long")
-    sums = rare.join(counts, "word", "left").groupBy("doc_id").agg(
-        F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("rare_log"), F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known")
-    )
-    scored = encoded.mapInArrow(_scored(model, seen, frequent, math.log10(other + kinds - frequent + 1)),
-                                "doc_id long, held_out boolean, n_tokens long, common_known long, common_log double, state_log double")
-    rare_log = F.coalesce("rare_log", F.lit(0.0))
-    return scored.join(sums, "doc_id", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("common_known") + F.coalesce("rare_known", F.lit(0))).cast("long").alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), (F.col("common_log") + rare_log - F.col("n_tokens") * math.log10(total + kinds + 1)).alias("base_score"),
-        (F.col("state_log") + rare_log).alias("score"),
+        learned = _with_counts(encoded.where("not held_out"), uses.where("not held_out").drop("held_out"), sums, states)
+        model, usual, sums = _trained(model, usual, learned)
+    scored = _with_counts(encoded, uses.drop("held_out"), sums, states).mapInArrow(
+        _scored(model, usual, seen, math.log10(total + kinds + 1)), "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
     )
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def _numbered(numbers: dict[bytes, int]):
-    """Texts as numbers of common words; any other word gets the next number."""
+    """Texts as numbers of common words; a text's other words are listed and numbered on from there."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                tokens = [[*words(text.as_py()), END] for text in part.column("body")]
-                ends = np.concatenate(([0], np.cumsum([len(t) for t in tokens]))).astype(np.int32)
-                ids = np.fromiter((numbers.get(w, len(numbers)) for t in tokens for w in t), np.int32, ends[-1])
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("held_out"), pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))], ["doc_id", "held_out", "ids"])
+                ids, ends, rare = [], [0], []
+                for text in part.column("body"):
+                    tokens = [*words(text.as_py()), END]
+                    others = {w: len(numbers) + n for n, w in enumerate(dict.fromkeys(w for w in tokens if w not in numbers))}
+                    ids.append(np.fromiter((numbers[w] if w in numbers else others[w] for w in tokens), np.int32, len(tokens)))
+                    ends.append(ends[-1] + len(tokens))
+                    rare.append(list(others))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), part.column("held_out"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids))), pa.array(rare, pa.list_(pa.binary()))],
+                    ["doc_id", "held_out", "ids", "rare"],
+                )
 
     return run
 
 
-def _uncommon(numbers: dict[bytes, int]):
+def _scored(model: States, usual: np.ndarray, seen: np.ndarray, total_log: float):
+    """Tokens, known tokens and both scores of each text; the model's adds to the other what the states know of the words' order."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                docs, found, times = [], [], []
-                for doc, text in zip(part.column("doc_id").to_pylist(), part.column("body"), strict=True):
-                    own = Counter(w for w in words(text.as_py()) if w not in numbers)
-                    docs += [doc] * len(own)
-                    found += own.keys()
-                    times += own.values()
-                yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(found, pa.binary()), pa.array(times, pa.int64())], ["doc_id", "word", "times"])
-
-    return run
-
-
-def _scored(model: States, seen: np.ndarray, frequent: int, other_log: float):
-    """Sums over a text's common words, and its likelihood but for the frequencies of uncommon words."""
-    known_log = np.log10(np.append(seen, 0) + 1)
-    within = np.where(np.arange(len(seen) + 1) < frequent, 0.0, known_log - other_log)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            ids, begins, sizes = _ragged(batch, len(seen))
-            ids, begins = ids[begins[0] : begins[-1] + sizes[-1]], begins - begins[0]
-            forward = model.likelihoods(np.minimum(ids, frequent), begins, sizes) / math.log(10)
-            add = lambda values: np.add.reduceat(values, begins)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("held_out"), pa.array(sizes), pa.array(add((ids < len(seen)).astype(np.int64))), pa.array(add(known_log[ids])), pa.array(forward + add(within[ids]))],
-                ["doc_id", "held_out", "n_tokens", "common_known", "common_log", "state_log"],
-            )
+                ids, begins, sizes, rare = _ragged(part, len(seen))
+                times = np.concatenate((seen, rare.field("n").fill_null(0).to_numpy(zero_copy_only=False)))[ids]
+                base = np.add.reduceat(np.log10(times + 1) - total_log, begins)
+                forward = _with_rare(model, usual, rare).likelihoods(ids, begins, sizes) / math.log(10)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), part.column("held_out"), pa.array(sizes), pa.array(np.add.reduceat((times > 0).astype(np.int64), begins)), pa.array(base), pa.array(base + forward)],
+                    ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"],
+                )
 
     return run

@@ -6,7 +6,7 @@ import os
 
 import numpy as np
 
-from paddock.llm import page_layouts, piece_lattice
+from paddock.llm import hidden_markov, page_layouts, piece_lattice
 from paddock.llm.hidden_markov import States, score_texts
 from paddock.llm.near_vectors import near_vectors
 from paddock.llm.page_nodes import TOKEN, read
@@ -46,6 +46,15 @@ def test_states_beat_word_frequencies_on_texts_kept_out(texts):
     assert (found[900].n_tokens, found[900].n_known, found[905].n_tokens, found[905].n_known) == (1, 1, 2, 1)
 
 
+def test_states_learn_words_that_are_not_common(texts, monkeypatch):
+    monkeypatch.setattr(hidden_markov, "COMMON", 3)
+    kinds = [[f"{kind}{n}" for n in range(12)] + [kind] * 6 for kind in ("sea", "hill")]
+    rows = [(k, " ".join(np.random.default_rng(k).choice(kinds[k % 2], 40))) for k in range(80)]
+    found = {r.doc_id: r for r in score_texts(texts(rows), F.col("doc_id") % 5 == 0, states=2, rounds=8).collect()}
+    # Knowing a text's kind doubles the chance of each of its 40 words.
+    assert all(found[k].score - found[k].base_score > 0.8 * 40 * math.log10(2) for k in range(0, 80, 5))
+
+
 def test_toxic_words_are_learned_and_seen_through_disguise(texts, spark):
     rows = [(k, " ".join(np.random.default_rng(k).choice(["calm", "river", "stone", "walk"], 20 + k % 17)) + (" grobblefink" if k % 4 == 0 else "")) for k in range(200)]
     labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k, _ in rows] + [(None, 1), (5000, None)], "doc_id long, toxic int")
