@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.llm.credentials import find_credentials
 from paddock.llm.decontamination import benchmark_matches
 from paddock.llm.hidden_markov import score_texts
 from paddock.llm.line_dedup import drop_repeated_lines
@@ -14,8 +15,10 @@ from paddock.llm import piece_lattice
 from paddock.llm.near_documents import near_documents
 from paddock.llm.near_vectors import near_vectors
 from paddock.llm.page_text import main_text
+from paddock.llm.ranked_search import ranked_documents
 from paddock.llm.repeated_spans import drop_repeated_spans
 from paddock.llm.reply_trees import conversations, formatted, read_turns, threads, unescape
+from paddock.llm.spelling_variants import spelling_variants, word_counts
 from paddock.llm.toxicity import ToxicityModel
 
 
@@ -92,3 +95,19 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page, with its length."""
     return main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def ranked_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return ranked_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), wanted=10)
+
+
+def spelling_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The usual spelling of every word that stands at least three times in all documents, with made-up typing slips."""
+    counts = word_counts(_table(spark, folder, "documents"), slip=97)
+    return spelling_variants(counts.where((F.length("word") >= 5) & (F.col("n") >= 3)))
+
+
+def leaked_credentials(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document; each document is a repository of its own, owned by its source."""
+    return find_credentials(_table(spark, folder, "documents"), repository="doc_id", owner="source")
