@@ -9,6 +9,8 @@ session's shared checkpoint folder and return a small summary DataFrame.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -239,7 +241,10 @@ def assign_surrogate_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def open_warehouse(spark: SparkSession, folder: str,
                    names: tuple[str, ...] = ("courses", "horses", "races", "runners")) -> Warehouse:
-    """A new warehouse under the shared folder, holding a copy of the folder's stored tables in ``names``."""
+    """A new warehouse under the shared folder that starts from the folder's stored tables in ``names``.
+
+    The given tables are read where they lie; only what a job adds or changes is written.
+    """
     return Warehouse.open(spark, scratch_path(spark, "warehouse")).seed(folder, names)
 
 
@@ -257,7 +262,7 @@ def _reload(spark: SparkSession, folder: str, feed: str | None = None) -> DataFr
 
 
 def incremental_reload(spark: SparkSession, folder: str) -> DataFrame:
-    """Load both feeds into a copy of the stored tables; rows inserted per table (and quarantined)."""
+    """Load both feeds on top of the stored tables; rows inserted per table (and quarantined)."""
     return _reload(spark, folder)
 
 
@@ -313,7 +318,7 @@ class StopRequested(RuntimeError):
 
 
 def resume_after_stop(spark: SparkSession, folder: str, stop_after: str = "races") -> DataFrame:
-    """Recovery drill: stop a full load right after ``stop_after`` commits, run it again, report the tables.
+    """Recovery drill: stop a full load right after the rows of ``stop_after`` are written, run it again, report the tables.
 
     Returns table_name, row_count, natural_keys for the four stored tables;
     they equal the figures of one uninterrupted load.
@@ -326,7 +331,7 @@ def resume_after_stop(spark: SparkSession, folder: str, stop_after: str = "races
             raise StopRequested(table)
 
     try:
-        loads.load(wh, cards, runners, on_commit=stop)
+        loads.load(wh, cards, runners, on_written=stop)
     except StopRequested:
         pass
     loads.load(wh, cards, runners)
@@ -335,18 +340,19 @@ def resume_after_stop(spark: SparkSession, folder: str, stop_after: str = "races
 
 
 def migrate_missing_price_markers(spark: SparkSession, folder: str) -> DataFrame:
-    """Copy the stored runners into a warehouse and migrate missing-price texts to null there."""
+    """Turn the missing-price texts of stored runners into null; returns the new table."""
     wh = Warehouse.open(spark, scratch_path(spark, "warehouse")).seed(folder, ("runners",))
     return migrations.migrate_missing_price_markers(wh)
 
 
 def organize_tables_for_lookup(spark: SparkSession, folder: str, buckets: int = 16) -> DataFrame:
     """Write lookup copies of runners (bucketed by race, sorted by horse) and races (by post time)."""
-    wh = open_warehouse(spark, folder)
-    by_race = wh.qualified("runners_by_race")
-    by_time = wh.qualified("races_by_time")
-    layout.write_runners_by_race(wh.table("runners"), by_race, buckets)
-    layout.write_races_by_time(wh.table("races"), by_time, buckets)
+    t = _t(spark, folder)
+    database = f"lookup_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE {database}")
+    by_race, by_time = f"{database}.runners_by_race", f"{database}.races_by_time"
+    layout.write_runners_by_race(t.runners, by_race, buckets)
+    layout.write_races_by_time(t.races, by_time, buckets)
     return layout.layout_summary(spark, {by_race: "bucketed by race_id, sorted by horse_id",
                                          by_time: "range-partitioned and sorted by post_time"})
 

@@ -1,7 +1,7 @@
 """Loading feed lines into the warehouse: insert-if-absent, first row in file order wins.
 
-A load works out every table's new rows as DataFrames, checks them, and only
-then appends, parents before children:
+A load works out every table's new rows, writes them, checks them, and only
+then publishes them, all tables in one step:
 
 1. course and horse names from *all* lines (even invalid or losing ones)
    that are not stored get ids above the stored ones;
@@ -12,23 +12,19 @@ then appends, parents before children:
 4. quarantine: every line that breaks a rule, with the rules, unless that
    line position is already quarantined.
 
-Stored rows never change, so a second run finds nothing new, and a run that
-stopped after some table writes committed is finished by simply running it
-again: the committed rows are now stored and are skipped.
-
-The new rows of each table are checkpointed to the shared folder before any
-write (id assignment checkpoints its numbered rows itself; the rest is fixed
-here). Without that, the anti-join against a table would be re-evaluated
-after the append to that table and find nothing new; with it, each table is
-written from one fixed result that survives a lost executor.
+Stored rows never change, so a second run finds nothing new. A run that stops
+before it publishes leaves nothing behind that a reader could see, and is
+simply started again. Should another job publish meanwhile, the load works
+its rows out anew from the tables as they then are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.operators.dedup import first_in_file_order
@@ -36,9 +32,10 @@ from paddock.operators.keys import assign_ids, max_id, new_dimension_rows, unsee
 from paddock.operators.staging import POSITION, stage_racecards, stage_runners
 from paddock.operators.validation import checked_racecards, checked_runners, known_race_ids, passing, rejected_lines
 from paddock.plans import feed_reports
-from paddock.session import fix, shared_folder
-from paddock.sources.feed_files import numbered_feed_lines, require_fit
-from paddock.sources.warehouse import Warehouse
+from paddock.session import shared_folder
+from paddock.sources.feed_files import FEEDS, FeedFormat, numbered_feed_lines, require_fit
+from paddock.sources.tables import STORED_TABLES
+from paddock.sources.warehouse import Change, Superseded, Warehouse
 
 LOAD_ORDER = ("courses", "horses", "races", "runners", "quarantine")
 ALL_STEPS = frozenset(LOAD_ORDER)
@@ -49,11 +46,12 @@ class LoadCheckFailed(RuntimeError):
 
 
 @dataclass
-class LoadPlan:
-    """New rows per table, fixed (checkpointed) and checked, ready to append."""
+class Loaded:
+    """What a load added: per table its new rows, with names as well as ids, and their number."""
 
     rows: dict[str, DataFrame]
     counts: dict[str, int]
+    version: int = 0
 
 
 def new_races(valid_cards: DataFrame, stored_races: DataFrame, courses: DataFrame) -> DataFrame:
@@ -87,101 +85,99 @@ def new_quarantine(rejected: DataFrame, stored: DataFrame) -> DataFrame:
     return rejected.join(stored.select(*key).distinct(), key, "left_anti")
 
 
-def _fix(df: DataFrame) -> DataFrame:
-    return df.transform(fix)
-
-
-def _require_none(df: DataFrame, condition: F.Column, what: str) -> None:
-    bad = df.where(condition).limit(1).count()
-    if bad:
+def _require_none(df: DataFrame, condition: Column, what: str) -> None:
+    if not df.where(condition).isEmpty():
         raise LoadCheckFailed(what)
 
 
-def plan_load(wh: Warehouse, staged_cards: DataFrame, staged_runners: DataFrame,
-              steps: Iterable[str] = ALL_STEPS,
-              quarantine_of: tuple[str, ...] = ("racecard_feed", "runner_feed"),
-              horse_names: DataFrame | None = None) -> LoadPlan:
-    """Work out, fix and check the new rows of each table in ``steps``; write nothing.
+def add_new_rows(change: Change, staged_cards: DataFrame, staged_runners: DataFrame, steps: Iterable[str] = ALL_STEPS,
+                 quarantine_of: tuple[str, ...] = ("racecard_feed", "runner_feed"), horse_names: DataFrame | None = None,
+                 on_written: Callable[[str], None] | None = None) -> Loaded:
+    """Write and check the new rows of each table in ``steps`` as part of ``change``, which stays unpublished.
 
     ``quarantine_of`` names the feed tables whose rejected lines the
     quarantine step takes. ``horse_names`` (rows with a horse_name column)
     supplies the horse candidates when they are not just ``staged_runners``.
+    ``on_written`` hears of each table whose rows have been written.
     """
     steps = frozenset(steps)
-    shared_folder(wh.spark)
-    courses, horses = wh.table("courses"), wh.table("horses")
-    races, runners = wh.table("races"), wh.table("runners")
+    spark = change.warehouse.spark
+    shared_folder(spark)
+    courses, horses, races, runners = (change.before(name) for name in STORED_TABLES)
     rows: dict[str, DataFrame] = {}
 
-    checked_cards = checked_racecards(staged_cards)
-    valid_cards = passing(checked_cards)
+    def add(name: str) -> DataFrame:
+        stored = change.append(name, rows[name]) if name in steps else rows[name]
+        if on_written is not None and name in steps:
+            on_written(name)
+        return stored
 
+    checked_cards = checked_racecards(staged_cards)
     if steps & {"courses", "races"}:
         rows["courses"] = new_dimension_rows(staged_cards, courses, "course_name", "course_id")
+        courses = courses.unionByName(add("courses"))
     if steps & {"horses", "runners"}:
         candidates = staged_runners if horse_names is None else horse_names
         rows["horses"] = new_dimension_rows(candidates, horses, "horse_name", "horse_id")
+        horses = horses.unionByName(add("horses"))
 
-    checked_runs = None
     if steps & {"runners", "quarantine"}:
         checked_runs = checked_runners(staged_runners, known_race_ids(staged_cards, races))
-
     if "races" in steps:
-        all_courses = courses.unionByName(rows["courses"])
-        rows["races"] = _fix(new_races(valid_cards, races, all_courses))
-        _require_none(rows["races"], F.col("course_id").isNull(), "a new race names a course without an id")
+        rows["races"] = new_races(passing(checked_cards), races, courses)
+        _require_none(add("races"), F.col("course_id").isNull(), "a new race names a course without an id")
     if "runners" in steps:
-        all_horses = horses.unionByName(rows["horses"])
-        rows["runners"] = new_runners(passing(checked_runs), runners, all_horses)
-        _require_none(rows["runners"], F.col("horse_id").isNull(), "a new runner names a horse without an id")
+        rows["runners"] = new_runners(passing(checked_runs), runners, horses)
+        _require_none(add("runners"), F.col("horse_id").isNull(), "a new runner names a horse without an id")
     if "quarantine" in steps:
         parts = {"racecard_feed": checked_cards, "runner_feed": checked_runs}
-        rejected = None
-        for feed_table in quarantine_of:
-            part = rejected_lines(parts[feed_table], feed_table)
-            rejected = part if rejected is None else rejected.unionByName(part)
-        rows["quarantine"] = _fix(new_quarantine(rejected, wh.table("quarantine")))
-
-    rows = {name: df for name, df in rows.items() if name in steps}
-    return LoadPlan(rows=rows, counts={name: df.count() for name, df in rows.items()})
+        rejected = reduce(DataFrame.unionByName, [rejected_lines(parts[table], table) for table in quarantine_of])
+        rows["quarantine"] = new_quarantine(rejected, change.before("quarantine"))
+        add("quarantine")
+    return Loaded({name: rows[name] for name in rows if name in steps}, {name: change.counts[name] for name in LOAD_ORDER if name in steps})
 
 
-def apply_load(wh: Warehouse, plan: LoadPlan, on_commit: Callable[[str], None] | None = None) -> None:
-    """Append the planned rows, parents before children; ``on_commit`` hears of each committed table."""
-    for name in LOAD_ORDER:
-        if name in plan.rows:
-            if plan.counts[name]:
-                wh.append(name, plan.rows[name])
-            if on_commit is not None:
-                on_commit(name)
+def load(wh: Warehouse, staged_cards: DataFrame, staged_runners: DataFrame, steps: Iterable[str] = ALL_STEPS,
+         on_written: Callable[[str], None] | None = None, quarantine_of: tuple[str, ...] = ("racecard_feed", "runner_feed"),
+         horse_names: DataFrame | None = None) -> Loaded:
+    """Write, check and publish one load."""
+    while True:
+        change = wh.change()
+        loaded = add_new_rows(change, staged_cards, staged_runners, steps, quarantine_of, horse_names, on_written)
+        try:
+            loaded.version = change.publish()
+        except Superseded:
+            continue  # another job's rows are stored now, so this load has fewer left to add
+        return loaded
 
 
-def load(wh: Warehouse, staged_cards: DataFrame, staged_runners: DataFrame,
-         steps: Iterable[str] = ALL_STEPS, on_commit: Callable[[str], None] | None = None,
-         quarantine_of: tuple[str, ...] = ("racecard_feed", "runner_feed"),
-         horse_names: DataFrame | None = None) -> LoadPlan:
-    """Plan, check and apply one load; returns the plan with its per-table insert counts."""
-    plan = plan_load(wh, staged_cards, staged_runners, steps, quarantine_of, horse_names)
-    apply_load(wh, plan, on_commit)
-    return plan
-
-
-def load_delivery(wh: Warehouse, root: str, on_commit: Callable[[str], None] | None = None) -> LoadPlan:
-    """Load a folder of delivered feed files.
+def load_delivery(wh: Warehouse, root: str, feeds: tuple[FeedFormat, ...] = FEEDS) -> Loaded:
+    """Load a folder of delivered feed files, of both feeds or of those in ``feeds``.
 
     A delivery with a missing or damaged file fails before anything is
     written; single lines that break a rule go to the quarantine.
     """
-    require_fit(wh.spark, root)
-    cards = stage_racecards(numbered_feed_lines(wh.spark, root, "racecards"))
-    runners = stage_runners(numbered_feed_lines(wh.spark, root, "runners"))
-    return load(wh, cards, runners, on_commit=on_commit)
+    require_fit(wh.spark, root, feeds)
+    cards = stage_racecards(numbered_feed_lines(wh.spark, root, "racecards", feeds))
+    runners = stage_runners(numbered_feed_lines(wh.spark, root, "runners", feeds))
+    return load(wh, cards, runners)
+
 
+def inserted_summary(wh: Warehouse, loaded: Loaded) -> DataFrame:
+    """table_name, inserted: one row per loaded table, in load order."""
+    return wh.spark.createDataFrame(list(loaded.counts.items()), "table_name string, inserted bigint")
 
-def inserted_summary(wh: Warehouse, plan: LoadPlan) -> DataFrame:
-    """table_name, inserted: one row per planned table, in load order."""
-    data = [(name, int(plan.counts[name])) for name in LOAD_ORDER if name in plan.counts]
-    return wh.spark.createDataFrame(data, "table_name string, inserted bigint")
+
+def runners_added(wh: Warehouse, version: int) -> DataFrame:
+    """race_id, cloth_number, horse_name, starting_price, post_time, course_name of the runners that one load added.
+
+    The race's time and course are those stored now.
+    """
+    races = wh.table("races").join(wh.table("courses"), "course_id", "left").select("race_id", "post_time", "course_name")
+    return (
+        wh.rows_added("runners", version).join(wh.table("horses"), "horse_id").join(races, "race_id", "left")
+        .select("race_id", "cloth_number", "horse_name", "starting_price", "post_time", "course_name")
+    )
 
 
 # ---- reference SQL -------------------------------------------------------------------

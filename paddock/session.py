@@ -70,6 +70,10 @@ def written(df: DataFrame, kind: str) -> DataFrame:
 def _remove(spark: SparkSession, path: str) -> None:
     """Delete a folder that :func:`written` made; a session that has ended already leaves it."""
     with suppress(Exception):
-        jvm = spark.sparkContext._jvm
-        folder = jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        remove_folder(spark, path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder; callers pass only folders that they wrote in the same process."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

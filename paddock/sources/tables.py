@@ -67,13 +67,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def read_dataset(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """One Parquet dataset with the columns of ``schema``, in that order and with those types."""
+    df = spark.read.parquet(path)
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a folder, with its columns in the documented order and types."""
-    df = spark.read.parquet(table_path(folder, name))
-    schema = SCHEMAS.get(name)
-    if schema is None:
-        return df
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return read_dataset(spark, table_path(folder, name), SCHEMAS[name])
 
 
 class Tables:
