@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators import audits, staging, validation
 from paddock.operators.keys import new_dimension_rows, resolve_ids
-from paddock.plans import feed_reports, loads, migrations, stored_reports
+from paddock.plans import delivery_reports, feed_reports, form_reports, loads, migrations, stored_reports
 from paddock.session import scratch_path
 from paddock.sources import layout, relational
 from paddock.sources.tables import Tables
@@ -237,6 +237,48 @@ def assign_surrogate_ids(spark: SparkSession, folder: str) -> DataFrame:
     return new_dimension_rows(_runners(t), t.horses, "horse_name", "horse_id").select("horse_name", "horse_id")
 
 
+def trace_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return delivery_reports.trace_feed_lines(_cards(t), _runners(t), t.races, t.runners)
+
+
+def course_going_profile(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return delivery_reports.course_going_profile(t.racecard_feed, t.races, t.courses)
+
+
+def jockey_rides_per_course(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return delivery_reports.jockey_rides_per_course(t.racecard_feed, t.runner_feed, t.races, t.courses)
+
+
+def feed_day_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return delivery_reports.feed_day_gaps(t.racecard_feed, t.runner_feed)
+
+
+# ---- form and market ---------------------------------------------------------------------
+
+def horse_rest_days(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return form_reports.horse_rest_days(t.runners, t.races)
+
+
+def runner_starting_price_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return form_reports.runner_starting_price_ranks(t.runners, t.races)
+
+
+def runner_price_moves(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return form_reports.runner_price_moves(_cards(t), _runners(t), t.races)
+
+
+def suspect_race_times(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return form_reports.suspect_race_times(t.races, t.courses)
+
+
 # ---- loads into a warehouse -------------------------------------------------------------
 
 def open_warehouse(spark: SparkSession, folder: str,

@@ -5,7 +5,9 @@ import pytest
 from compare import assert_matches_sql
 from paddock import jobs
 from paddock.operators import audits
+from paddock.plans import delivery_reports as dr
 from paddock.plans import feed_reports as fr
+from paddock.plans import form_reports as form
 from paddock.plans import stored_reports as sr
 
 CASES = {
@@ -41,6 +43,14 @@ CASES = {
     "dropped_horse_substitutions": (jobs.dropped_horse_substitutions, fr.DROPPED_HORSE_SUBSTITUTIONS_SQL),
     "cross_feed_conflicts": (jobs.cross_feed_conflicts, fr.CROSS_FEED_CONFLICTS_SQL),
     "late_racecards": (jobs.late_racecards, fr.LATE_RACECARDS_SQL),
+    "trace_feed_lines": (jobs.trace_feed_lines, dr.TRACE_FEED_LINES_SQL),
+    "course_going_profile": (jobs.course_going_profile, dr.COURSE_GOING_PROFILE_SQL),
+    "jockey_rides_per_course": (jobs.jockey_rides_per_course, dr.JOCKEY_RIDES_PER_COURSE_SQL),
+    "feed_day_gaps": (jobs.feed_day_gaps, dr.FEED_DAY_GAPS_SQL),
+    "horse_rest_days": (jobs.horse_rest_days, form.HORSE_REST_DAYS_SQL),
+    "runner_starting_price_ranks": (jobs.runner_starting_price_ranks, form.RUNNER_STARTING_PRICE_RANKS_SQL),
+    "runner_price_moves": (jobs.runner_price_moves, form.RUNNER_PRICE_MOVES_SQL),
+    "suspect_race_times": (jobs.suspect_race_times, form.SUSPECT_RACE_TIMES_SQL),
     "resolve_horse_ids": (jobs.resolve_horse_ids, fr.RESOLVE_HORSE_IDS_SQL),
     "resolve_course_ids": (jobs.resolve_course_ids, fr.RESOLVE_COURSE_IDS_SQL),
 }
