@@ -10,13 +10,16 @@ session's shared checkpoint folder and return a small summary DataFrame.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.functions.conform import FEED_PRECEDENCE
 from paddock.operators import audits, staging, validation
 from paddock.operators.keys import new_dimension_rows, resolve_ids
-from paddock.plans import delivery_reports, feed_reports, form_reports, loads, migrations, stored_reports
+from paddock.plans import delivery_reports, feed_reports, form_reports, loads, migrations, stored_reports, upkeep
 from paddock.session import scratch_path
 from paddock.sources import layout, relational
 from paddock.sources.tables import Tables
@@ -381,6 +384,82 @@ def resume_after_stop(spark: SparkSession, folder: str, stop_after: str = "races
                                            wh.table("races"), wh.table("runners"))
 
 
+def successive_daily_loads(spark: SparkSession, folder: str, first_until: str = "2025-05-01") -> DataFrame:
+    """Two loads in sessions of their own, which know of each other only through the warehouse's path.
+
+    The first takes what was delivered before ``first_until``, the second
+    everything. Returns the runners that each of them added.
+    """
+    path = open_warehouse(spark, folder).root
+    told = []
+    for run, until in ((1, first_until), (2, "9999-12-31")):
+        session = spark.newSession()
+        cards, runners = (lines.where(F.col("file_day") < F.lit(until).cast("date")) for lines in _feeds(_t(session, folder)))
+        told.append((run, loads.load(Warehouse.open(session, path), cards, runners)))
+    wh = Warehouse.open(spark, path)
+    first, second = (loads.runners_added(wh, loaded).select(F.lit(run).alias("run"), "*") for run, loaded in told)
+    return first.unionByName(second)
+
+
+def load_sources_concurrently(spark: SparkSession, folder: str) -> DataFrame:
+    """Load both feeds at the same time on one warehouse; returns the runners added, with the feed they came from.
+
+    Each load then admits runners that were waiting for a race. Whichever ends
+    last finds the races of both.
+    """
+    path = open_warehouse(spark, folder).root
+
+    def run(feed: str) -> list[tuple[str, loads.Loaded]]:
+        session = spark.newSession()
+        wh, t = Warehouse.open(session, path), _t(session, folder)
+        told = [(feed, loads.load(wh, *_feeds(t, feed)))]
+        return told + [(other, loads.admit_waiting_runners(wh, _feeds(t, other)[1])) for other in FEED_PRECEDENCE]
+
+    with ThreadPoolExecutor(len(FEED_PRECEDENCE)) as pool:
+        done = [part for told in pool.map(run, FEED_PRECEDENCE) for part in told]
+    wh = Warehouse.open(spark, path)
+    added = [loads.runners_added(wh, loaded).withColumn("feed", F.lit(feed)) for feed, loaded in done]
+    return reduce(DataFrame.unionByName, added).select(
+        "race_id", "cloth_number", "feed", "horse_name", "starting_price", "post_time", "course_name")
+
+
+def load_feed_files(spark: SparkSession, folder: str, delivery: str) -> DataFrame:
+    """Load a folder of delivered files on top of the folder's stored tables; returns the runners added."""
+    wh = open_warehouse(spark, folder)
+    return loads.runners_added(wh, loads.load_delivery(wh, delivery))
+
+
+def apply_feed_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Load both feeds, then bring races and runners up to their latest delivered version; returns the changed values."""
+    wh, feeds = open_warehouse(spark, folder), _feeds(_t(spark, folder))
+    loads.load(wh, *feeds)
+    return upkeep.apply_corrections(wh, *feeds)
+
+
+def merge_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Load both feeds, then merge the spellings of each course and horse; returns the names merged away."""
+    wh, feeds = open_warehouse(spark, folder), _feeds(_t(spark, folder))
+    before = wh.version()
+    loads.load(wh, *feeds)
+    return upkeep.merge_name_variants(wh, before, *feeds)
+
+
+def withdraw_delivery(spark: SparkSession, folder: str, feed: str = "source1", first_day: str = "2025-03-01", last_day: str = "2025-03-31") -> DataFrame:
+    """Load both feeds, then take one feed's files of some days back out; returns the stored rows that this changes."""
+    wh, feeds = open_warehouse(spark, folder), _feeds(_t(spark, folder))
+    before = wh.version()
+    loads.load(wh, *feeds)
+    days = F.col("file_day").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
+    return upkeep.withdraw_lines(wh, before, *feeds, (F.col("feed") == feed) & days)
+
+
+def runner_entry_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every delivered version of each runner's entry to the warehouse's ``entry_history``; returns it."""
+    wh, t = open_warehouse(spark, folder), _t(spark, folder)
+    wh.replace("entry_history", upkeep.entry_history(t.racecard_feed, t.runner_feed, t.races))
+    return wh.table("entry_history")
+
+
 def migrate_missing_price_markers(spark: SparkSession, folder: str) -> DataFrame:
     """Turn the missing-price texts of stored runners into null; returns the new table."""
     wh = Warehouse.open(spark, scratch_path(spark, "warehouse")).seed(folder, ("runners",))

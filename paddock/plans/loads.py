@@ -32,10 +32,10 @@ from paddock.operators.keys import assign_ids, max_id, new_dimension_rows, unsee
 from paddock.operators.staging import POSITION, stage_racecards, stage_runners
 from paddock.operators.validation import checked_racecards, checked_runners, known_race_ids, passing, rejected_lines
 from paddock.plans import feed_reports
-from paddock.session import shared_folder
+from paddock.session import fix, shared_folder
 from paddock.sources.feed_files import FEEDS, FeedFormat, numbered_feed_lines, require_fit
-from paddock.sources.tables import STORED_TABLES
-from paddock.sources.warehouse import Change, Superseded, Warehouse
+from paddock.sources.tables import RACECARD_FEED, STORED_TABLES
+from paddock.sources.warehouse import Change, Warehouse
 
 LOAD_ORDER = ("courses", "horses", "races", "runners", "quarantine")
 ALL_STEPS = frozenset(LOAD_ORDER)
@@ -141,14 +141,12 @@ def load(wh: Warehouse, staged_cards: DataFrame, staged_runners: DataFrame, step
          on_written: Callable[[str], None] | None = None, quarantine_of: tuple[str, ...] = ("racecard_feed", "runner_feed"),
          horse_names: DataFrame | None = None) -> Loaded:
     """Write, check and publish one load."""
-    while True:
-        change = wh.change()
-        loaded = add_new_rows(change, staged_cards, staged_runners, steps, quarantine_of, horse_names, on_written)
-        try:
-            loaded.version = change.publish()
-        except Superseded:
-            continue  # another job's rows are stored now, so this load has fewer left to add
-        return loaded
+    def add(change: Change) -> tuple[Loaded, Change]:
+        return add_new_rows(change, staged_cards, staged_runners, steps, quarantine_of, horse_names, on_written), change
+
+    loaded, change = wh.apply(add)
+    loaded.version = change.number
+    return loaded
 
 
 def load_delivery(wh: Warehouse, root: str, feeds: tuple[FeedFormat, ...] = FEEDS) -> Loaded:
@@ -168,18 +166,40 @@ def inserted_summary(wh: Warehouse, loaded: Loaded) -> DataFrame:
     return wh.spark.createDataFrame(list(loaded.counts.items()), "table_name string, inserted bigint")
 
 
-def runners_added(wh: Warehouse, version: int) -> DataFrame:
-    """race_id, cloth_number, horse_name, starting_price, post_time, course_name of the runners that one load added.
+def runners_added(wh: Warehouse, loaded: Loaded) -> DataFrame:
+    """race_id, cloth_number, horse_name, starting_price, post_time, course_name of the runners that a load added.
 
     The race's time and course are those stored now.
     """
     races = wh.table("races").join(wh.table("courses"), "course_id", "left").select("race_id", "post_time", "course_name")
+    added = wh.rows_added("runners", loaded.version) if loaded.counts["runners"] else wh.read("runners", [])
     return (
-        wh.rows_added("runners", version).join(wh.table("horses"), "horse_id").join(races, "race_id", "left")
+        added.join(wh.table("horses"), "horse_id").join(races, "race_id", "left")
         .select("race_id", "cloth_number", "horse_name", "starting_price", "post_time", "course_name")
     )
 
 
+def admit_waiting_runners(wh: Warehouse, staged_runners: DataFrame) -> Loaded:
+    """Load quarantined runner lines whose race has been stored since, and take them out of the quarantine.
+
+    ``staged_runners`` holds the lines as they were delivered.
+    """
+    def admit(change: Change) -> tuple[Loaded, Change]:
+        quarantine = change.before("quarantine")
+        waiting = quarantine.where((F.col("feed_table") == "runner_feed") & (F.col("rules") == F.array(F.lit("unknown_race"))))
+        lines = staged_runners.join(waiting.select(*POSITION).distinct(), list(POSITION), "left_semi")
+        ready = lines.join(change.before("races").select("race_id"), "race_id", "left_semi").transform(fix)
+        loaded = add_new_rows(change, stage_racecards(wh.spark.createDataFrame([], RACECARD_FEED)), ready, steps={"horses", "runners"})
+        if not ready.isEmpty():
+            settled = ready.select(F.lit("runner_feed").alias("feed_table"), *POSITION).distinct()
+            change.replace("quarantine", quarantine.join(settled, settled.columns, "left_anti"))
+        return loaded, change
+
+    loaded, change = wh.apply(admit)
+    loaded.version = change.number
+    return loaded
+
+
 # ---- reference SQL -------------------------------------------------------------------
 # The same results in plain SQL over tables named like the feed and stored
 # tables; the tests run them in DuckDB. New ids are the stored maximum plus
