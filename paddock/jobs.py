@@ -22,8 +22,8 @@ from paddock.operators.keys import new_dimension_rows, resolve_ids
 from paddock.plans import delivery_reports, feed_reports, form_reports, loads, migrations, stored_reports, upkeep
 from paddock.session import scratch_path
 from paddock.sources import layout, relational
-from paddock.sources.tables import Tables
-from paddock.sources.warehouse import WAREHOUSE_TABLES, Warehouse
+from paddock.sources.tables import STORED_TABLES, Tables
+from paddock.sources.warehouse import Version, Warehouse
 
 
 def _t(spark: SparkSession, folder: str) -> Tables:
@@ -466,9 +466,13 @@ def migrate_missing_price_markers(spark: SparkSession, folder: str) -> DataFrame
     return migrations.migrate_missing_price_markers(wh)
 
 
-def organize_tables_for_lookup(spark: SparkSession, folder: str, buckets: int = 16) -> DataFrame:
-    """Write lookup copies of runners (bucketed by race, sorted by horse) and races (by post time)."""
+def organize_tables_for_lookup(spark: SparkSession, folder: str, buckets: int | None = None) -> DataFrame:
+    """Write lookup copies of runners (bucketed by race, sorted by horse) and races (by post time).
+
+    Unless given, the number of buckets follows from the size of the runners.
+    """
     t = _t(spark, folder)
+    buckets = buckets or layout.buckets_for(open_warehouse(spark, folder, ("runners",)).size("runners"))
     database = f"lookup_{uuid.uuid4().hex[:12]}"
     spark.sql(f"CREATE DATABASE {database}")
     by_race, by_time = f"{database}.runners_by_race", f"{database}.races_by_time"
@@ -492,13 +496,20 @@ def export_to_relational_store(spark: SparkSession, folder: str, url: str | None
         url = f"jdbc:derby:{path.removeprefix('file:')};create=true"
         properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     wh = open_warehouse(spark, folder)
-    cards, runners = _feeds(_t(spark, folder))
-    plan = loads.load(wh, cards, runners)
+    before = wh.version()
+    loads.load(wh, *_feeds(_t(spark, folder)))
+    return export_new_rows(wh, before, url, properties)
+
+
+def export_new_rows(wh: Warehouse, before: Version, url: str, properties: dict[str, str]) -> DataFrame:
+    """Append the rows stored since ``before`` that the database lacks; table_name, exported, stored.
+
+    An export that failed is made up for by the next one from the same
+    ``before``, even if nothing has been loaded meanwhile.
+    """
     out = []
-    for name in ("courses", "horses", "races", "runners"):
-        columns = [f.name for f in WAREHOUSE_TABLES[name].fields]
+    for name in STORED_TABLES:
         table = f"loaded_{name}"
-        exported = relational.export_rows(plan.rows[name].select(*columns), url, table, name, properties)
-        stored = relational.read_store(spark, url, table, properties).count() if exported else 0
-        out.append((name, exported, stored))
-    return spark.createDataFrame(out, "table_name string, exported bigint, stored bigint")
+        exported = relational.export_rows(wh.rows_since(name, before), url, table, name, properties)
+        out.append((name, exported, relational.count_stored(wh.spark, url, table, properties)))
+    return wh.spark.createDataFrame(out, "table_name string, exported bigint, stored bigint")

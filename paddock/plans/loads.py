@@ -172,7 +172,8 @@ def runners_added(wh: Warehouse, loaded: Loaded) -> DataFrame:
     The race's time and course are those stored now.
     """
     races = wh.table("races").join(wh.table("courses"), "course_id", "left").select("race_id", "post_time", "course_name")
-    added = wh.rows_added("runners", loaded.version) if loaded.counts["runners"] else wh.read("runners", [])
+    until = wh.version(loaded.version)
+    added = wh.rows_since("runners", wh.version(loaded.version - 1) if loaded.counts["runners"] else until, until)
     return (
         added.join(wh.table("horses"), "horse_id").join(races, "race_id", "left")
         .select("race_id", "cloth_number", "horse_name", "starting_price", "post_time", "course_name")
@@ -205,8 +206,8 @@ def admit_waiting_runners(wh: Warehouse, staged_runners: DataFrame) -> Loaded:
 # tables; the tests run them in DuckDB. New ids are the stored maximum plus
 # the rank of the natural key in binary (code point) order.
 
-def _load_sql(feed: str | None = None) -> str:
-    staged = feed_reports.staged_sql(feed)
+def load_sql(lines: str | None = None) -> str:
+    staged = feed_reports.staged_sql(lines)
     return f"""
 WITH {staged},
 known AS (SELECT race_id FROM races UNION SELECT race_id FROM valid_cards),
@@ -246,15 +247,15 @@ summary AS (
 """
 
 
-INCREMENTAL_RELOAD_SQL = _load_sql() + "SELECT table_name, inserted FROM summary ORDER BY pos"
-LOAD_CSV_SOURCE_SQL = _load_sql("source1") + "SELECT table_name, inserted FROM summary ORDER BY pos"
-LOAD_JSONL_SOURCE_SQL = _load_sql("source2") + "SELECT table_name, inserted FROM summary ORDER BY pos"
-UPSERT_COURSES_SQL = _load_sql() + "SELECT course_id, course_name FROM new_courses"
-UPSERT_HORSES_SQL = _load_sql() + "SELECT horse_id, horse_name FROM new_horses"
-ASSIGN_SURROGATE_IDS_SQL = _load_sql() + "SELECT horse_name, horse_id FROM new_horses"
-INSERT_RACES_SQL = _load_sql() + "SELECT race_id, post_time, course_name FROM new_races"
-INSERT_RUNNERS_SQL = _load_sql() + "SELECT race_id, cloth_number, horse_name, starting_price FROM new_runners"
-RESUME_AFTER_STOP_SQL = _load_sql() + """
+INCREMENTAL_RELOAD_SQL = load_sql() + "SELECT table_name, inserted FROM summary ORDER BY pos"
+LOAD_CSV_SOURCE_SQL = load_sql("feed = 'source1'") + "SELECT table_name, inserted FROM summary ORDER BY pos"
+LOAD_JSONL_SOURCE_SQL = load_sql("feed = 'source2'") + "SELECT table_name, inserted FROM summary ORDER BY pos"
+UPSERT_COURSES_SQL = load_sql() + "SELECT course_id, course_name FROM new_courses"
+UPSERT_HORSES_SQL = load_sql() + "SELECT horse_id, horse_name FROM new_horses"
+ASSIGN_SURROGATE_IDS_SQL = load_sql() + "SELECT horse_name, horse_id FROM new_horses"
+INSERT_RACES_SQL = load_sql() + "SELECT race_id, post_time, course_name FROM new_races"
+INSERT_RUNNERS_SQL = load_sql() + "SELECT race_id, cloth_number, horse_name, starting_price FROM new_runners"
+RESUME_AFTER_STOP_SQL = load_sql() + """
 SELECT 'courses' AS table_name, (SELECT COUNT(*) FROM courses) + (SELECT COUNT(*) FROM new_courses) AS row_count,
        (SELECT COUNT(DISTINCT course_name) FROM courses) + (SELECT COUNT(*) FROM new_courses) AS natural_keys
 UNION ALL SELECT 'horses', (SELECT COUNT(*) FROM horses) + (SELECT COUNT(*) FROM new_horses),
@@ -264,3 +265,27 @@ UNION ALL SELECT 'races', (SELECT COUNT(*) FROM races) + (SELECT COUNT(*) FROM n
 UNION ALL SELECT 'runners', (SELECT COUNT(*) FROM runners) + (SELECT COUNT(*) FROM new_runners),
        (SELECT COUNT(*) FROM (SELECT DISTINCT race_id, cloth_number FROM runners)) + (SELECT COUNT(*) FROM new_runners)
 """
+
+_ADDED = """
+SELECT n.race_id, n.cloth_number, n.horse_name, n.starting_price, COALESCE(r.post_time, a.post_time) AS post_time,
+       CASE WHEN r.race_id IS NOT NULL THEN c.course_name ELSE a.course_name END AS course_name
+FROM new_runners n LEFT JOIN races r ON r.race_id = n.race_id LEFT JOIN courses c ON c.course_id = r.course_id
+LEFT JOIN new_races a ON a.race_id = n.race_id
+"""
+RUNNERS_ADDED_SQL = load_sql() + _ADDED
+
+
+def successive_loads_sql(first_until: str) -> str:
+    """Runners added by a load of what came before a day, and by a later load of everything."""
+    return f"""
+WITH one AS ({load_sql(f"file_day < DATE '{first_until}'") + _ADDED}), every AS ({RUNNERS_ADDED_SQL}),
+early AS (SELECT DISTINCT race_id, post_time, course_name FROM ({load_sql(f"file_day < DATE '{first_until}'")} SELECT * FROM new_races))
+SELECT 1 AS run, * FROM one
+UNION ALL
+SELECT 2, e.race_id, e.cloth_number, e.horse_name, e.starting_price, COALESCE(y.post_time, e.post_time), COALESCE(y.course_name, e.course_name)
+FROM every e LEFT JOIN early y ON y.race_id = e.race_id
+WHERE NOT EXISTS (SELECT 1 FROM one o WHERE o.race_id = e.race_id AND o.cloth_number = e.cloth_number)
+"""
+
+
+SUCCESSIVE_DAILY_LOADS_SQL = successive_loads_sql("2025-05-01")

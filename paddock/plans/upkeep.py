@@ -18,7 +18,7 @@ from paddock.operators.keys import distinct_names, max_id, unseen
 from paddock.operators.dedup import first_in_file_order
 from paddock.operators.staging import stage_racecards, stage_runners
 from paddock.operators.validation import checked_racecards, checked_runners, known_race_ids, passing, rejected_lines
-from paddock.plans.loads import new_quarantine
+from paddock.plans.loads import load_sql, new_quarantine
 from paddock.plans.migrations import STORED_MISSING_PRICE_TEXTS
 from paddock.session import written
 from paddock.sources.tables import STORED_TABLES
@@ -222,3 +222,86 @@ def compact_tables(wh: Warehouse, names: tuple[str, ...] = STORED_TABLES, file_b
         told.append((name, wh.table(name).count(), before, wh.files(name)))
     wh.remove_unused()
     return wh.spark.createDataFrame(told, "table_name string, row_count long, files_before long, files_after long")
+
+
+# ---- reference SQL -------------------------------------------------------------------
+# The same results in plain SQL, for tests in DuckDB. It lower-cases where the
+# library folds case, which is the same for names without letters like the German sharp s.
+
+def _form(name: str) -> str:
+    return f"lower(nfc_normalize(trim({name})))"
+
+
+_STORED_PRICE = "CASE WHEN starting_price NOT IN ('nan', 'None') THEN starting_price END"
+APPLY_FEED_CORRECTIONS_SQL = load_sql() + f""",
+held_races AS (
+    SELECT r.race_id, r.post_time, c.course_name FROM races r LEFT JOIN courses c ON c.course_id = r.course_id
+    UNION ALL SELECT race_id, post_time, course_name FROM new_races),
+last_cards AS (
+    SELECT race_id, post_time_ts, course_name FROM valid_cards
+    QUALIFY row_number() OVER (PARTITION BY race_id ORDER BY file_day DESC, rnk, seq DESC) = 1),
+held_runners AS (
+    SELECT r.race_id, r.cloth_number, h.horse_name, {_STORED_PRICE} AS price FROM runners r LEFT JOIN horses h ON h.horse_id = r.horse_id
+    UNION ALL SELECT race_id, cloth_number, horse_name, {_STORED_PRICE} FROM new_runners),
+last_runs AS (
+    SELECT race_id, cloth_int, horse_name, {_STORED_PRICE} AS price FROM ok_runs
+    QUALIFY row_number() OVER (PARTITION BY race_id, cloth_int ORDER BY file_day DESC, rnk, seq DESC) = 1),
+both_races AS (SELECT h.*, l.post_time_ts, l.course_name AS new_course FROM held_races h JOIN last_cards l ON l.race_id = h.race_id),
+both_runners AS (
+    SELECT h.*, l.horse_name AS new_horse, l.price AS new_price
+    FROM held_runners h JOIN last_runs l ON l.race_id = h.race_id AND l.cloth_int = h.cloth_number)
+SELECT 'races' AS table_name, race_id, CAST(NULL AS INTEGER) AS cloth_number, 'post_time' AS field,
+       strftime(post_time, '%Y-%m-%d %H:%M:%S') AS old_value, strftime(post_time_ts, '%Y-%m-%d %H:%M:%S') AS new_value
+FROM both_races WHERE post_time IS DISTINCT FROM post_time_ts
+UNION SELECT 'races', race_id, NULL, 'course_name', course_name, new_course
+FROM both_races WHERE {_form('course_name')} IS DISTINCT FROM {_form('new_course')}
+UNION SELECT 'runners', race_id, cloth_number, 'horse_name', horse_name, new_horse
+FROM both_runners WHERE {_form('horse_name')} IS DISTINCT FROM {_form('new_horse')}
+UNION SELECT 'runners', race_id, cloth_number, 'starting_price', price, new_price FROM both_runners WHERE price IS DISTINCT FROM new_price
+"""
+
+
+def _merged_sql(kind: str, dimension: str, lines: str, facts: str) -> str:
+    name = f"{kind}_name"
+    return f"""
+SELECT '{kind}' AS kind, name, kept_name, (SELECT COUNT(*) FROM {facts} f WHERE f.name = told.name) AS moved FROM (
+    SELECT name, first_value(name) OVER (PARTITION BY {_form('name')} ORDER BY id NULLS LAST, line) AS kept_name FROM (
+        SELECT {kind}_id AS id, {name} AS name, NULL AS line FROM {dimension}
+        UNION ALL
+        SELECT NULL, {name}, MIN((feed, file_day, seq)) FROM {lines}
+        WHERE {name} IS NOT NULL AND {name} NOT IN (SELECT {name} FROM {dimension}) GROUP BY {name})) told
+WHERE name <> kept_name"""
+
+
+MERGE_NAME_VARIANTS_SQL = load_sql() + f""",
+held_races AS (
+    SELECT c.course_name AS name FROM races r JOIN courses c ON c.course_id = r.course_id UNION ALL SELECT course_name FROM new_races),
+held_runners AS (
+    SELECT h.horse_name AS name FROM runners r JOIN horses h ON h.horse_id = r.horse_id UNION ALL SELECT horse_name FROM new_runners)
+{_merged_sql('course', 'courses', 'cards', 'held_races')} UNION ALL {_merged_sql('horse', 'horses', 'runs', 'held_runners')}
+"""
+
+
+def withdrawn_sql(withdrawn: str) -> str:
+    """What changes in the stored tables once the feed lines that ``withdrawn`` selects are taken back out."""
+    def part(table: str, columns: str) -> tuple[str, str]:
+        return tuple(f"({load_sql(lines)} SELECT {columns} FROM new_{table})" for lines in (None, f"NOT ({withdrawn})"))
+
+    def gone(table: str, name: str) -> str:
+        full, left = part(table, name)
+        return f"SELECT '{table}' AS table_name, {name} AS item, CAST(NULL AS INTEGER) AS cloth_number, 'removed' AS change FROM {full} ANTI JOIN {left} USING ({name})"
+
+    races, left_races = part("races", "race_id, post_time, course_name")
+    runners, left_runners = part("runners", "race_id, cloth_number, horse_name, starting_price")
+    return f"""
+{gone('courses', 'course_name')} UNION ALL {gone('horses', 'horse_name')}
+UNION ALL SELECT 'races', a.race_id, NULL, CASE WHEN b.race_id IS NULL THEN 'removed' ELSE 'replaced' END
+FROM {races} a LEFT JOIN {left_races} b ON b.race_id = a.race_id
+WHERE b.race_id IS NULL OR a.post_time <> b.post_time OR a.course_name <> b.course_name
+UNION ALL SELECT 'runners', a.race_id, a.cloth_number, CASE WHEN b.race_id IS NULL THEN 'removed' ELSE 'replaced' END
+FROM {runners} a LEFT JOIN {left_runners} b ON b.race_id = a.race_id AND b.cloth_number = a.cloth_number
+WHERE b.race_id IS NULL OR a.horse_name <> b.horse_name OR a.starting_price IS DISTINCT FROM b.starting_price
+"""
+
+
+WITHDRAW_DELIVERY_SQL = withdrawn_sql("feed = 'source1' AND file_day BETWEEN DATE '2025-03-01' AND DATE '2025-03-31'")

@@ -3,6 +3,8 @@
 from pyspark.sql import functions as F
 
 from paddock import jobs
+from paddock.operators import staging
+from paddock.plans import loads
 from paddock.session import scratch_path
 from paddock.sources import layout, relational
 from paddock.sources.tables import read_table
@@ -25,6 +27,28 @@ def test_runner_lookup_by_race_reads_one_bucket(spark, small):
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def test_runner_files_hold_a_filter_of_their_horses(spark):
+    # So many horses that Parquet gives up its dictionary of them, which would serve lookups as well.
+    runners = spark.range(400_000).select(F.col("id").alias("runner_id"), F.lit("R1").alias("race_id"), F.col("id").alias("horse_id"))
+    name = "default.runners_with_filter"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    layout.write_runners_by_race(runners, name, 2)
+    try:
+        jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+        for path in spark.table(name).inputFiles():
+            file = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(jvm.org.apache.hadoop.fs.Path(path), conf)
+            reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(file)
+            columns = {c.getPath().toDotString(): c.getBloomFilterOffset() for c in reader.getFooter().getBlocks().get(0).getColumns()}
+            reader.close()
+            assert columns["horse_id"] > 0 > columns["race_id"]
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def test_buckets_follow_the_size():
+    assert [layout.buckets_for(n) for n in (0, 10**9, 10**12)] == [8, 8, 4096]
+
+
 def test_races_by_time_files_cover_disjoint_ranges(spark, small):
     races = read_table(spark, small, "races")
     name = f"default.races_by_time_{abs(hash(small)) % 10**6}"
@@ -53,6 +77,22 @@ def test_export_round_trip_and_rerun_adds_nothing(spark, small):
     assert relational.export_rows(rows, url, "runners_copy", "runners", props) == 0
 
 
+def test_a_missed_export_is_made_up_for_and_keys_are_read_in_ranges(spark, small):
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    url = f"jdbc:derby:{scratch_path(spark, 'store').removeprefix('file:')};create=true"
+    wh = jobs.open_warehouse(spark, small)
+    before = wh.version()
+    cards, runners = staging.stage_racecards(read_table(spark, small, "racecard_feed")), staging.stage_runners(read_table(spark, small, "runner_feed"))
+    added = loads.load(wh, cards, runners).counts
+    loads.load(wh, cards, runners)
+    first = {r.table_name: (r.exported, r.stored) for r in jobs.export_new_rows(wh, before, url, props).collect()}
+    assert first == {name: (added[name], added[name]) for name in first}
+    again = {r.table_name: (r.exported, r.stored) for r in jobs.export_new_rows(wh, before, url, props).collect()}
+    assert again == {name: (0, added[name]) for name in first}
+    keys = relational.stored_keys(spark, url, "loaded_runners", "runners", props)
+    assert keys.rdd.getNumPartitions() > 1 and keys.distinct().count() == added["runners"]
+
+
 def test_export_job_reports_loaded_rows(spark, small):
     report = {r.table_name: (r.exported, r.stored) for r in jobs.export_to_relational_store(spark, small).collect()}
     assert set(report) == {"courses", "horses", "races", "runners"}

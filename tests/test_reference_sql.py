@@ -9,6 +9,7 @@ from paddock.plans import delivery_reports as dr
 from paddock.plans import feed_reports as fr
 from paddock.plans import form_reports as form
 from paddock.plans import stored_reports as sr
+from paddock.sources.tables import read_table
 
 CASES = {
     "total_racecourses": (jobs.total_racecourses, sr.TOTAL_RACECOURSES_SQL),
@@ -62,3 +63,11 @@ def test_matches_reference_sql(spark, request, name, which):
     folder = request.getfixturevalue(which)
     job, sql = CASES[name]
     assert_matches_sql(job(spark, folder), folder, sql)
+
+
+@pytest.mark.parametrize("job, table, column", [(jobs.find_horse_id, "horses", "horse"), (jobs.find_course_id, "courses", "course")])
+def test_find_by_exact_name(spark, medium, job, table, column):
+    id_col, name_col = f"{column}_id", f"{column}_name"
+    stored = read_table(spark, medium, table).limit(1).first()
+    assert [r[id_col] for r in job(spark, medium, stored[name_col]).collect()] == [stored[id_col]]
+    assert job(spark, medium, stored[name_col] + " ").count() == job(spark, medium, "nobody").count() == 0
