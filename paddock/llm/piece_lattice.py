@@ -61,38 +61,53 @@ class Pieces:
         self.chunks = re.compile(r".+" if crossing else r" *[^ \n]+| +|\n", re.S)
 
     def segmentations(self, chunk: str, count: int) -> list[tuple[float, tuple[int, ...]]]:
-        """The ``count`` most likely segmentations with their scores; ties fall to the smaller ids.
+        """The ``count`` most likely segmentations with their scores; of equal ones, that with the shorter last piece leads.
 
         A forward pass finds the best score up to each position. It is the
         exact remaining cost of the search that then runs backward from the
-        end, which so completes segmentations in order of their scores.
+        end, which so completes segmentations in order of their scores. No
+        position is left more than ``count`` times: further ways from it to the
+        end can't be among the best. So the work grows with the chunk's length,
+        however many segmentations are equally good.
         """
         ids, starts, end = self.ids, self.starts, len(chunk)
         best = [0.0] + [-math.inf] * end
         into: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(end + 1)]
+        via = [0] * (end + 1)  # the best edge into each position
+
+        def add(i: int, j: int, gain: float, raw: tuple[int, ...]) -> None:
+            if best[i] + gain >= best[j]:
+                best[j], via[j] = best[i] + gain, len(into[j])
+            into[j].append((i, gain, raw))
+
         for i in range(end):
-            base, single = best[i], False
+            single = False
             for j in range(i + 1, end + 1):
                 part = chunk[i:j]
                 if part not in starts:
                     break
                 if found := ids.get(part):
                     single |= j == i + 1
-                    into[j].append((i, found[1], found[:1]))
-                    if base + found[1] > best[j]:
-                        best[j] = base + found[1]
+                    add(i, j, found[1], found[:1])
             if not single:
                 raw = self.raw(chunk[i])
-                into[i + 1].append((i, self.byte_score * len(raw), raw))
-                best[i + 1] = max(best[i + 1], base + self.byte_score * len(raw))
-        found, queue = [], [(-best[end], (), end, 0.0)]
+                add(i, i + 1, self.byte_score * len(raw), raw)
+        tail, at = (), end
+        while at:
+            at, _, raw = into[at][via[at]]
+            tail = (raw, tail)
+        found, queue, left, order = [(best[end], _flat(tail))], [(-best[end], 0, (), end, 0.0)], [0] * (end + 1), 0
         while queue and len(found) < count:
-            cost, tail, at, score = heapq.heappop(queue)
+            cost, _, tail, at, score = heapq.heappop(queue)
             if not at:
-                found.append((-cost, _flat(tail)))
+                if (flat := _flat(tail)) != found[0][1]:
+                    found.append((-cost, flat))
                 continue
-            for i, gain, raw in into[at]:
-                heapq.heappush(queue, (-(best[i] + gain + score), (raw, tail), i, score + gain))
+            left[at] += 1
+            if left[at] <= count:
+                for i, gain, raw in into[at]:
+                    order -= 1  # the newest of equals goes on, straight to the start
+                    heapq.heappush(queue, (-(best[i] + gain + score), order, (raw, tail), i, score + gain))
         return found
 
     def raw(self, character: str) -> tuple[int, ...]:
