@@ -5,6 +5,7 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
+import weakref
 from contextlib import suppress
 
 from pyspark import StorageLevel
@@ -53,18 +54,37 @@ def fix(df: DataFrame) -> DataFrame:
         cached.unpersist()
 
 
+# The folders behind the tables that :func:`written` returned.
+_FOLDERS: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def written(df: DataFrame, kind: str) -> DataFrame:
     """Write ``df`` as Parquet in the shared folder and read it back.
 
     Like :func:`fix` it cuts the lineage, but the rows are stored compressed
-    and by column, so later steps read only the columns they use. The folder
-    is removed when the Python process ends.
+    and by column, so later steps read only the columns they use. Shuffle files
+    that led to the rows go at once. The folder is removed when the Python
+    process ends, or earlier by :func:`discard`.
     """
     spark = df.sparkSession
     path = scratch_path(spark, kind)
-    df.write.parquet(path)
+    before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
     atexit.register(_remove, spark, path)
-    return spark.read.schema(df.schema).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    _FOLDERS[stored] = path
+    return stored
+
+
+def discard(stored: DataFrame | None) -> None:
+    """Delete the rows of a table that :func:`written` returned and that nothing reads any more."""
+    if stored is not None and (path := _FOLDERS.pop(stored, None)):
+        _remove(stored.sparkSession, path)
 
 
 def _remove(spark: SparkSession, path: str) -> None:
