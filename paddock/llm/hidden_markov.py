@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.words import words
-from paddock.session import written
+from paddock.session import discard, written
 
 END = b""
 COMMON = 200_000
@@ -137,12 +137,12 @@ def _expectations(model: States, usual: np.ndarray):
                 for total, more in zip(sums, (starts, moves, spoken[:common]), strict=True):
                     total += more
                 if len(rare):
-                    yield pa.RecordBatch.from_arrays([rare.field("row"), *(pa.array(c) for c in spoken[common:].T)], names)
+                    yield pa.RecordBatch.from_arrays([rare.field("row"), *(pa.array(c, pa.float32()) for c in spoken[common:].T)], names)
         # Words are numbered from 0, moves from -1 down, then come the start and the words of each state.
         table = np.vstack((sums[2], sums[1], sums[0], usually))
         keys = np.concatenate((np.arange(common), -1 - np.arange(states + 2)))
         used = table.any(axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(keys[used]), *(pa.array(c) for c in table[used].T)], names)
+        yield pa.RecordBatch.from_arrays([pa.array(keys[used]), *(pa.array(c, pa.float32()) for c in table[used].T)], names)
 
     return run
 
@@ -151,8 +151,8 @@ def _trained(model: States, usual: np.ndarray, encoded: DataFrame) -> tuple[Stat
     """One Baum-Welch round over all texts: the new model, the usual share of each state, and the expected counts of all words."""
     states, common = len(model.start), len(model.say)
     names = [f"s{n}" for n in range(states)]
-    rows = encoded.select("ids", "rare").mapInArrow(_expectations(model, usual), "row long, " + ", ".join(f"{n} double" for n in names))
-    sums = written(rows.groupBy("row").agg(*(F.sum(n).alias(n) for n in names)), "expected-counts")
+    rows = encoded.select("ids", "rare").mapInArrow(_expectations(model, usual), "row long, " + ", ".join(f"{n} float" for n in names))
+    sums = written(rows.groupBy("row").agg(*(F.sum(n).cast("float").alias(n) for n in names)), "expected-counts")
     found = sums.where(F.col("row") < common).toArrow()
     table = np.zeros((common + states + 2, states))
     table[found["row"].to_numpy()] = np.column_stack([found[n].to_numpy() for n in names])
@@ -162,18 +162,31 @@ def _trained(model: States, usual: np.ndarray, encoded: DataFrame) -> tuple[Stat
     return States(start / start.sum(), move / move.sum(axis=1, keepdims=True), _leanings(table[:common], usual)), usual, sums
 
 
+def _common(counts: DataFrame) -> tuple[dict[bytes, int], np.ndarray]:
+    """The most frequent words, numbered, and how often each was seen: all above a count that at most ``COMMON`` words reach."""
+    least, many = 1, 0
+    for n, words_ in counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toLocalIterator():
+        many += words_
+        if many > COMMON:
+            least = n + 1
+            break
+    found = counts.where(F.col("n") >= least).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    return {word: n for n, word in enumerate(found["word"].to_pylist())}, found["n"].to_numpy().astype(float)
+
+
 def _with_counts(encoded: DataFrame, uses: DataFrame, sums: DataFrame | None, states: int) -> DataFrame:
     """Texts with their uncommon words, each with its expected counts by state."""
     names = [f"s{n}" for n in range(states)]
-    known = uses.join(sums, "row", "left") if sums else uses.select("*", *(F.lit(None).cast("double").alias(n) for n in names))
-    rare = known.groupBy("doc_id").agg(F.collect_list(F.struct("place", "row", "n", *names)).alias("rare"))
-    return encoded.drop("rare").join(rare, "doc_id", "left")
+    known = uses.join(sums, "row", "left") if sums else uses.select("*", *(F.lit(None).cast("float").alias(n) for n in names))
+    rare = known.groupBy("text_row").agg(F.collect_list(F.struct("place", "row", "n", *names)).alias("rare"))
+    return encoded.drop("rare").join(rare, "text_row", "left")
 
 
 def score_texts(docs: DataFrame, held_out: Column, states: int = 6, rounds: int = 4) -> DataFrame:
     """Score all texts with a model learned from those that aren't ``held_out``.
 
-    ``docs`` has ``doc_id`` (unique) and ``text``; null is empty. Tokens are
+    ``docs`` has ``doc_id`` and ``text``; a null text is empty. Rows are scored
+    each for themselves, also those without an id or with a repeated one. Tokens are
     the words, A-Z in lower case, and an end. Returns ``doc_id, held_out,
     n_tokens, n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (smoothed word frequencies) and ``score`` (the model), both
@@ -185,20 +198,20 @@ def score_texts(docs: DataFrame, held_out: Column, states: int = 6, rounds: int
     every round and for scoring. Training cuts texts into segments; scoring
     runs over whole texts. Without any training text, all words count as unseen.
     """
-    texts = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("text").cast("binary").alias("body"))
+    texts = docs.select(F.monotonically_increasing_id().alias("text_row"), "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("text").cast("binary").alias("body"))
     counts = written(texts.where("not held_out").mapInArrow(_counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = [(bytes(row.word), row.n) for row in counts.orderBy(F.desc("n"), "word").limit(COMMON).collect()]
-    numbers = {word: n for n, (word, _) in enumerate(common)}
-    seen = np.array([n for _, n in common], float)
-    encoded = written(texts.mapInArrow(_numbered(numbers), "doc_id long, held_out boolean, ids array<int>, rare array<binary>"), "numbered-words")
-    numbered = counts.select("word", "n", (F.monotonically_increasing_id() + len(common)).alias("row"))
-    uses = encoded.select("doc_id", "held_out", F.posexplode("rare").alias("place", "word")).join(numbered, "word", "left").drop("word")
+    numbers, seen = _common(counts)
+    encoded = written(texts.mapInArrow(_numbered(numbers), "text_row long, doc_id long, held_out boolean, ids array<int>, rare array<binary>"), "numbered-words")
+    numbered = counts.select("word", "n", (F.monotonically_increasing_id() + len(seen)).alias("row"))
+    uses = encoded.select("text_row", "held_out", F.posexplode("rare").alias("place", "word")).join(numbered, "word", "left").drop("word")
     uses, sums = written(uses, "uncommon-words"), None
     model, usual = States.random(states, (seen + 1) / (total + kinds + 1)), np.full(states, 1 / states)
     for _ in range(rounds if total else 0):
         learned = _with_counts(encoded.where("not held_out"), uses.where("not held_out").drop("held_out"), sums, states)
+        before = sums
         model, usual, sums = _trained(model, usual, learned)
+        discard(before)
     scored = _with_counts(encoded, uses.drop("held_out"), sums, states).mapInArrow(
         _scored(model, usual, seen, math.log10(total + kinds + 1)), "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
     )
@@ -219,8 +232,8 @@ def _numbered(numbers: dict[bytes, int]):
                     ends.append(ends[-1] + len(tokens))
                     rare.append(list(others))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("held_out"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids))), pa.array(rare, pa.list_(pa.binary()))],
-                    ["doc_id", "held_out", "ids", "rare"],
+                    [part.column("text_row"), part.column("doc_id"), part.column("held_out"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids))), pa.array(rare, pa.list_(pa.binary()))],
+                    ["text_row", "doc_id", "held_out", "ids", "rare"],
                 )
 
     return run

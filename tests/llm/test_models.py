@@ -3,6 +3,9 @@
 import itertools
 import math
 import os
+import random
+import re
+from collections import Counter
 
 import numpy as np
 
@@ -113,3 +116,19 @@ def test_main_text_of_pages_with_other_layouts(spark):
     found = {r.page_id: r.text for r in main_text(spark.createDataFrame([(i, "u", h) for i, h in pages], "page_id long, url string, html string")).collect()}
     assert all(found[i] == "" for i in (-1, -2, -3))
     assert sum(found[i] == text for i, text in wanted.items()) >= 90
+
+
+def test_counts_and_base_scores_of_every_row(spark, monkeypatch):
+    monkeypatch.setattr(hidden_markov, "COMMON", 3)  # most words go the way of uncommon ones
+    rows = [(k, " ".join(random.Random(k).choices(["the", "The", "hedge", "fox", "über", f"only{k}"], k=k))) for k in range(40)]
+    rows += [(5, "fox fox again"), (5, "again hedge"), (None, "lost hedge words"), (None, None), (77, ""), (78, " \n")]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, row string")
+    tokens = lambda text: [*re.sub("[A-Z]", lambda m: m[0].lower(), text or "").split(), ""]
+    counts = Counter(w for i, t in rows if i is not None and i % 3 for w in tokens(t))
+    total = counts.total()
+    expected = sorted((-1 if i is None else i, len(own), sum(counts[w] > 0 for w in own), total,
+                       round(sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in own), 6)) for i, t in rows for own in [tokens(t)])
+    found = hidden_markov.score_texts(docs, F.coalesce(F.col("doc_id") % 3 == 0, F.lit(True))).collect()
+    assert sorted((-1 if r.doc_id is None else r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in found) == expected
+    assert all(math.isfinite(r.score) for r in found)
+    assert hidden_markov.score_texts(docs.limit(0), F.lit(False)).count() == 0
