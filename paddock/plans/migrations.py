@@ -4,7 +4,7 @@ Older loads stored a missing starting price as the text ``nan`` or ``None``
 (what a pandas frame prints for a missing value). The migration turns exactly
 those two texts into null and leaves every other value, including ``NaN``,
 ``' nan'`` and decimal texts such as ``2.50``, as written. The rewritten table
-replaces the old one in a single catalog switch, and running the migration
+replaces the old one in a single step, and running the migration
 again changes nothing.
 """
 
