@@ -114,15 +114,47 @@ def _cut(min_sentences: int, min_words: int):
         for batch in batches:
             texts, gone = [], []
             for body, spans in zip(batch.column("body"), batch.column("spans"), strict=True):
+                if not spans.is_valid:
+                    texts.append(body.as_py())
+                    gone.append(0)
+                    continue
                 covered = {n for s in spans.as_py() for n in range(s["start"], s["stop"])}
                 parts = _parts(body.as_py(), hashes, min_sentences, min_words)
-                texts.append(b"".join(p for n, p in enumerate(parts) if n not in covered).decode())
+                texts.append(b"".join(p for n, p in enumerate(parts) if n not in covered))
                 gone.append(len(covered))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(gone, pa.int64()), pa.array(texts)], ["doc_id", "n_removed", "text"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(gone, pa.int64()), pa.array(texts, pa.binary()).cast(pa.string())], ["doc_id", "n_removed", "text"])
 
     return run
 
 
+def _frequent(spans: DataFrame) -> list[int]:
+    """At most a thousand hashes of runs that make up much of ``spans``, told by a sample of the rows.
+
+    It only decides how rows are dealt out, so that no task gets all rows of one passage.
+    """
+    drawn = spans.sample(0.01, seed=1).groupBy("high").count().where("count >= 20")
+    return [row.high for row in drawn.orderBy(F.desc("count"), "high").limit(1000).collect()]
+
+
+def _later(spans: DataFrame) -> DataFrame:
+    """``doc_id, start, stop`` of all runs that stand somewhere earlier.
+
+    The rows are dealt out once, for finding first places and for meeting
+    them. A frequent run's rows go to as many places as there are partitions,
+    and its first place is made known in each.
+    """
+    places = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    often, key = F.col("high").isin(_frequent(spans)), ["high", "low", "place"]
+    place = F.when(often, F.coalesce(F.pmod(F.hash("doc_id"), F.lit(places)), F.lit(0))).otherwise(0)
+    dealt = spans.where("high is not null and low is not null").withColumn("place", place).repartition(*key)
+    # Whether a run is frequent is told by the aggregate: a filter on its hash would move below the exchange and make three of it.
+    first = dealt.groupBy(*key).agg(F.min(F.struct("doc_id", "start", "stop")).alias("first"), F.count("*").alias("n"), F.bool_or(often).alias("often"))
+    joint = first.where("often").groupBy("high", "low").agg(F.min("first").alias("first"), F.sum("n").alias("n"))
+    joint = joint.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(places - 1))))
+    first = first.where("not often").drop("often").unionByName(joint).where("n > 1").drop("n")
+    return dealt.join(first, key).where("doc_id <> first.doc_id or start >= first.stop").select("doc_id", "start", "stop")
+
+
 def drop_repeated_spans(docs: DataFrame, min_sentences: int = 2, min_words: int = 20) -> DataFrame:
     """Remove sentences covered by a run that stands earlier in the same or another document.
 
@@ -147,14 +179,6 @@ def drop_repeated_spans(docs: DataFrame, min_sentences: int = 2, min_words: int
     spans = written(
         texts.mapInArrow(_spans(min_sentences, min_words), "doc_id long, start long, stop long, high long, low long"), "sentence-runs"
     )
-    first = (
-        spans.groupBy("high", "low").agg(F.min(F.struct("doc_id", "start", "stop")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    )
-    later = written(
-        spans.join(first, ["high", "low"]).where("doc_id <> first.doc_id or start >= first.stop")
-        .groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans")),
-        "later-runs",
-    )
-    cut = texts.join(later, "doc_id").mapInArrow(_cut(min_sentences, min_words), "doc_id long, n_removed long, text string")
-    whole = docs.select("doc_id", "text").join(later, "doc_id", "left_anti").select("doc_id", F.lit(0).cast("long").alias("n_removed"), "text")
-    return whole.unionByName(cut)
+    later = written(_later(spans).groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans")), "later-runs")
+    whole = docs.select("doc_id", F.col("text").cast("binary").alias("body")).join(later, "doc_id", "left")
+    return whole.mapInArrow(_cut(min_sentences, min_words), "doc_id long, n_removed long, text string")
