@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paddock.llm import page_layouts
 from paddock.llm.page_nodes import TOKEN, Block, features, read
 
-LAYOUTS = 2_000
+LAYOUTS = 4_000
 TREES = 20
 DEPTH = 5
 
