@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections import Counter
 from collections.abc import Iterator
@@ -16,8 +17,10 @@ from paddock.llm.words import words
 from paddock.session import discard, written
 
 END = b""
-COMMON = 200_000
+COMMON = 100_000
 SEGMENT = 256
+SIDE_BY_SIDE = 2_000
+TOKENS = 500_000
 COUNTS_KEPT = 300_000
 SMOOTHING = 0.1
 
@@ -69,31 +72,37 @@ class States:
         return result
 
     def expected(self, ids: np.ndarray, begins: np.ndarray, sizes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Expected starts, moves and words by state over segments of texts; ``first`` marks those that begin a text."""
+        """Expected starts, moves and words by state over segments of texts.
+
+        ``first`` marks segments that begin a text. All others begin with the
+        last token of the segment before, so every move counts once; that
+        token itself counts in the segment before only.
+        """
         order = np.argsort(-sizes, kind="stable")
         begins, sizes, first = begins[order], sizes[order], first[order]
+        say, move = self.say.astype(np.float32), self.move.astype(np.float32)
         usual = np.linalg.matrix_power(self.move, 64)[0]
         active = [int(np.searchsorted(-sizes, -step, "left")) for step in range(int(sizes[0]))]
         ahead, said, scales = [], [], []
         for step, n in enumerate(active):
-            said.append(self.say[ids[begins[:n] + step]])
-            now = (np.where(first[:, None], self.start, usual) if not step else ahead[-1][:n] @ self.move) * said[-1]
+            said.append(say[ids[begins[:n] + step]])
+            now = (np.where(first[:, None], self.start, usual).astype(np.float32) if not step else ahead[-1][:n] @ move) * said[-1]
             scales.append(now.sum(axis=1, keepdims=True))
             ahead.append(now / scales[-1])
         moves, spoken = np.zeros_like(self.move), np.zeros_like(self.say)
-        behind, places, shares = np.ones((active[-1], len(self.start))), [], []
+        behind, places, shares = np.ones((active[-1], len(move)), np.float32), [], []
         for step in range(len(active) - 1, -1, -1):
             if step + 1 < len(active):
                 next_ = said[step + 1] * behind / scales[step + 1]
                 moves += ahead[step][: active[step + 1]].T @ next_
-                behind = np.concatenate((next_ @ self.move.T, np.ones((active[step] - active[step + 1], len(self.start)))))
+                behind = np.concatenate((next_ @ move.T, np.ones((active[step] - active[step + 1], len(move)), np.float32)))
             places.append(ids[begins[: active[step]] + step])
             shares.append(ahead[step] * behind)
-        starts = shares[-1][first].sum(axis=0)
+        places[-1], shares[-1] = places[-1][first], shares[-1][first]
         where, share = np.concatenate(places), np.concatenate(shares)
-        for state in range(len(self.start)):
-            spoken[:, state] = np.bincount(where, share[:, state], len(self.say))
-        return starts, moves * self.move, spoken
+        for state in range(len(move)):
+            spoken[:, state] = np.bincount(where, share[:, state], len(say))
+        return shares[-1].sum(axis=0), moves * self.move, spoken
 
 
 def _leanings(spoken: np.ndarray, usual: np.ndarray) -> np.ndarray:
@@ -101,65 +110,91 @@ def _leanings(spoken: np.ndarray, usual: np.ndarray) -> np.ndarray:
     return (spoken / usual + 1) / (spoken.sum(axis=1, keepdims=True) + 1)
 
 
-def _ragged(batch: pa.RecordBatch, common: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.StructArray]:
-    """Numbers of words, where texts begin and their sizes; and the uncommon words, numbered on from the common ones over all texts."""
-    column, rare = batch.column("ids"), batch.column("rare")
-    ends, first = column.offsets.to_numpy().astype(np.int64), rare.offsets.to_numpy().astype(np.int64)
+def _runs(batch: pa.RecordBatch, tokens: int) -> Iterator[pa.RecordBatch]:
+    """The texts of a batch in runs of about so many tokens; a longer text is a run of its own."""
+    ends = batch.column("ids").offsets.to_numpy().astype(np.int64)
+    run = (ends[1:] - ends[0] - 1) // tokens
+    cuts = [*np.flatnonzero(np.diff(run, prepend=-1)), batch.num_rows]
+    for start, end in itertools.pairwise(cuts):
+        yield batch.slice(start, end - start)
+
+
+def _ragged(batch: pa.RecordBatch, common: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Numbers of words, where texts begin and their sizes.
+
+    Uncommon words are numbered on from the common ones over all texts, or
+    share one number if the batch doesn't list them.
+    """
+    column = batch.column("ids")
+    ends = column.offsets.to_numpy().astype(np.int64)
     ids = column.values.to_numpy()[ends[0] : ends[-1]].astype(np.int64)
-    ids += np.where(ids >= common, np.repeat(first[:-1] - first[0], np.diff(ends)), 0)
-    # Each text's uncommon words arrive in any order.
-    words_ = rare.values.slice(first[0], first[-1] - first[0])
-    place = words_.field("place").to_numpy() + np.repeat(first[:-1] - first[0], np.diff(first))
-    return ids, ends[:-1] - ends[0], np.diff(ends), words_.take(pa.array(np.argsort(place)))
+    if "rare" in batch.schema.names:
+        first = batch.column("rare").offsets.to_numpy().astype(np.int64)
+        ids += np.where(ids >= common, np.repeat(first[:-1] - first[0], np.diff(ends)), 0)
+    else:
+        np.minimum(ids, common, out=ids)
+    return ids, ends[:-1] - ends[0], np.diff(ends)
+
 
+def _segments(begins: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where segments begin, their sizes, and which of them begin a text; neighbours share a token."""
+    parts = np.maximum(-(-(sizes - 1) // SEGMENT), 1)
+    nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    own = np.repeat(begins, parts) + nth * SEGMENT
+    return own, np.minimum(np.repeat(begins + sizes, parts) - own, SEGMENT + 1), nth == 0
 
-def _with_rare(model: States, usual: np.ndarray, rare: pa.StructArray) -> States:
-    """The model with the uncommon words of some texts after the common ones; words without counts lean to no state."""
-    spoken = np.column_stack([rare.field(f"s{n}").fill_null(0.0).to_numpy(zero_copy_only=False) for n in range(len(usual))])
-    return replace(model, say=np.vstack((model.say, _leanings(spoken, usual))))
 
+def _expectations(model: States, last: bool):
+    """Expected counts of one round, added up in each task.
 
-def _expectations(model: States, usual: np.ndarray):
-    common, states = len(model.say), len(model.start)
-    names = ["row", *(f"s{n}" for n in range(states))]
+    The model's last word stands for all uncommon ones. In the ``last`` round,
+    the uncommon words of each text are counted for themselves as well.
+    """
+    common, states = len(model.say) - 1, len(model.start)
+    names = ["row", "word", "n", *(f"s{n}" for n in range(states))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = [np.zeros((1, states)), np.zeros((states, states)), np.zeros_like(model.say)]
-        usually = np.zeros((1, states))
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                ids, begins, sizes, rare = _ragged(batch.slice(at, 1000), common)
-                parts = -(-sizes // SEGMENT)
-                nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-                own = np.repeat(begins, parts) + nth * SEGMENT
-                starts, moves, spoken = _with_rare(model, usual, rare).expected(ids, own, np.minimum(np.repeat(begins + sizes, parts) - own, SEGMENT), nth == 0)
-                usually += spoken.sum(axis=0)
-                for total, more in zip(sums, (starts, moves, spoken[:common]), strict=True):
-                    total += more
-                if len(rare):
-                    yield pa.RecordBatch.from_arrays([rare.field("row"), *(pa.array(c, pa.float32()) for c in spoken[common:].T)], names)
-        # Words are numbered from 0, moves from -1 down, then come the start and the words of each state.
-        table = np.vstack((sums[2], sums[1], sums[0], usually))
-        keys = np.concatenate((np.arange(common), -1 - np.arange(states + 2)))
+        for part in itertools.chain.from_iterable(_runs(batch, TOKENS) for batch in batches):
+            ids, begins, sizes = _ragged(part, common)
+            now = model
+            if last:
+                rare = part.column("rare").flatten()
+                now = replace(model, say=np.vstack((model.say[:common], np.repeat(model.say[common:], len(rare), axis=0))))
+            own, long, first = _segments(begins, sizes)
+            heard = np.zeros_like(now.say)
+            for at in range(0, len(own), SIDE_BY_SIDE):
+                block = slice(at, at + SIDE_BY_SIDE)
+                starts, moves, spoken = now.expected(ids, own[block], long[block], first[block])
+                sums[0] += starts
+                sums[1] += moves
+                heard += spoken
+            sums[2][:common] += heard[:common]
+            sums[2][common] += heard[common:].sum(axis=0)
+            if last and len(rare):
+                times = np.bincount(ids, minlength=len(heard))[common:]
+                yield pa.RecordBatch.from_arrays([pa.nulls(len(rare), pa.int64()), rare, pa.array(times), *(pa.array(c, pa.float32()) for c in heard[common:].T)], names)
+        # Words are numbered from 0, the start and moves from -1 down.
+        table, keys = np.vstack((sums[2], sums[0], sums[1])), np.concatenate((np.arange(common + 1), -1 - np.arange(states + 1)))
         used = table.any(axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(keys[used]), *(pa.array(c, pa.float32()) for c in table[used].T)], names)
+        yield pa.RecordBatch.from_arrays([pa.array(keys[used]), pa.nulls(used.sum(), pa.binary()), pa.nulls(used.sum(), pa.int64()), *(pa.array(c, pa.float32()) for c in table[used].T)], names)
 
     return run
 
 
-def _trained(model: States, usual: np.ndarray, encoded: DataFrame) -> tuple[States, np.ndarray, DataFrame]:
-    """One Baum-Welch round over all texts: the new model, the usual share of each state, and the expected counts of all words."""
-    states, common = len(model.start), len(model.say)
+def _trained(model: States, encoded: DataFrame, last: bool) -> tuple[States, np.ndarray, DataFrame]:
+    """One Baum-Welch round over all texts: the new model, the usual share of each state, and the expected counts."""
+    states, words_ = len(model.start), len(model.say)
     names = [f"s{n}" for n in range(states)]
-    rows = encoded.select("ids", "rare").mapInArrow(_expectations(model, usual), "row long, " + ", ".join(f"{n} float" for n in names))
-    sums = written(rows.groupBy("row").agg(*(F.sum(n).cast("float").alias(n) for n in names)), "expected-counts")
-    found = sums.where(F.col("row") < common).toArrow()
-    table = np.zeros((common + states + 2, states))
-    table[found["row"].to_numpy()] = np.column_stack([found[n].to_numpy() for n in names])
+    rows = encoded.select("ids", *(["rare"] if last else [])).mapInArrow(_expectations(model, last), "row long, word binary, n long, " + ", ".join(f"{n} float" for n in names))
+    sums = written(rows.groupBy("row", "word").agg(F.sum("n").alias("n"), *(F.sum(n).cast("float").alias(n) for n in names)), "expected-counts")
+    found = sums.where("row is not null").select("row", *names).toArrow()
+    table = np.zeros((words_ + states + 1, states))
     # Negative numbers count from the end of the table.
-    move, start, usual = table[-1 : -1 - states : -1] + SMOOTHING, table[-1 - states] + SMOOTHING, np.maximum(table[-2 - states], 1e-9)
+    table[found["row"].to_numpy()] = np.column_stack([found[n].to_numpy() for n in names])
+    start, move, usual = table[-1] + SMOOTHING, table[-2 : -2 - states : -1] + SMOOTHING, table[:words_].sum(axis=0) + 1e-9
     usual = usual / usual.sum()
-    return States(start / start.sum(), move / move.sum(axis=1, keepdims=True), _leanings(table[:common], usual)), usual, sums
+    return States(start / start.sum(), move / move.sum(axis=1, keepdims=True), _leanings(table[:words_], usual)), usual, sums
 
 
 def _common(counts: DataFrame) -> tuple[dict[bytes, int], np.ndarray]:
@@ -174,11 +209,11 @@ def _common(counts: DataFrame) -> tuple[dict[bytes, int], np.ndarray]:
     return {word: n for n, word in enumerate(found["word"].to_pylist())}, found["n"].to_numpy().astype(float)
 
 
-def _with_counts(encoded: DataFrame, uses: DataFrame, sums: DataFrame | None, states: int) -> DataFrame:
-    """Texts with their uncommon words, each with its expected counts by state."""
-    names = [f"s{n}" for n in range(states)]
-    known = uses.join(sums, "row", "left") if sums else uses.select("*", *(F.lit(None).cast("float").alias(n) for n in names))
-    rare = known.groupBy("text_row").agg(F.collect_list(F.struct("place", "row", "n", *names)).alias("rare"))
+def _with_counts(encoded: DataFrame, sums: DataFrame, states: int) -> DataFrame:
+    """Texts with the expected counts by state of their uncommon words; none for words that training didn't meet."""
+    counts = sums.where("word is not null").drop("row")
+    uses = encoded.select("text_row", F.posexplode("rare").alias("place", "word")).join(counts, "word", "left")
+    rare = uses.groupBy("text_row").agg(F.collect_list(F.struct("place", "n", *(f"s{n}" for n in range(states)))).alias("rare"))
     return encoded.drop("rare").join(rare, "text_row", "left")
 
 
@@ -193,44 +228,61 @@ def score_texts(docs: DataFrame, held_out: Column, states: int = 6, rounds: int
     log10 probabilities of the text.
 
     States learn how often they say each word of the training texts. What the
-    ``COMMON`` words lean to travels with the tasks; the counts of all others,
-    which grow with the corpus, stay in a table that is joined to the texts in
-    every round and for scoring. Training cuts texts into segments; scoring
-    runs over whole texts. Without any training text, all words count as unseen.
+    ``COMMON`` words lean to travels with the tasks. All other words lean
+    alike until the last round, which counts each of them for itself; these
+    counts grow with the corpus and stay in a table that is joined to the
+    texts for scoring. Training cuts texts into segments; scoring runs over
+    whole texts. Without any training text, all words count as unseen.
     """
     texts = docs.select(F.monotonically_increasing_id().alias("text_row"), "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("text").cast("binary").alias("body"))
     counts = written(texts.where("not held_out").mapInArrow(_counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     numbers, seen = _common(counts)
+    discard(counts)
     encoded = written(texts.mapInArrow(_numbered(numbers), "text_row long, doc_id long, held_out boolean, ids array<int>, rare array<binary>"), "numbered-words")
-    numbered = counts.select("word", "n", (F.monotonically_increasing_id() + len(seen)).alias("row"))
-    uses = encoded.select("text_row", "held_out", F.posexplode("rare").alias("place", "word")).join(numbered, "word", "left").drop("word")
-    uses, sums = written(uses, "uncommon-words"), None
-    model, usual = States.random(states, (seen + 1) / (total + kinds + 1)), np.full(states, 1 / states)
-    for _ in range(rounds if total else 0):
-        learned = _with_counts(encoded.where("not held_out"), uses.where("not held_out").drop("held_out"), sums, states)
-        before = sums
-        model, usual, sums = _trained(model, usual, learned)
-        discard(before)
-    scored = _with_counts(encoded, uses.drop("held_out"), sums, states).mapInArrow(
+    others = max(total - seen.sum(), 0) + 1
+    model, sums = States.random(states, np.append(seen + 1, others) / (total + kinds + 1)), None
+    for left in range(rounds - 1, -1, -1):
+        discard(sums)
+        model, usual, sums = _trained(model, encoded.where("not held_out"), last=not left)
+    scored = _with_counts(encoded, sums, states).mapInArrow(
         _scored(model, usual, seen, math.log10(total + kinds + 1)), "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
     )
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
+class _Numbers(dict):
+    """Numbers of the common words; other words get the next ones until :meth:`others` lists and forgets them."""
+
+    def __init__(self, common: dict[bytes, int]) -> None:
+        super().__init__(common)
+        self.met: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> int:
+        self.met.append(word)
+        number = self[word] = len(self)
+        return number
+
+    def others(self) -> list[bytes]:
+        met, self.met = self.met, []
+        for word in met:
+            del self[word]
+        return met
+
+
 def _numbered(numbers: dict[bytes, int]):
     """Texts as numbers of common words; a text's other words are listed and numbered on from there."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _Numbers(numbers)
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 ids, ends, rare = [], [0], []
                 for text in part.column("body"):
                     tokens = [*words(text.as_py()), END]
-                    others = {w: len(numbers) + n for n, w in enumerate(dict.fromkeys(w for w in tokens if w not in numbers))}
-                    ids.append(np.fromiter((numbers[w] if w in numbers else others[w] for w in tokens), np.int32, len(tokens)))
+                    ids.append(np.fromiter(map(known.__getitem__, tokens), np.int32, len(tokens)))
                     ends.append(ends[-1] + len(tokens))
-                    rare.append(list(others))
+                    rare.append(known.others())
                 yield pa.RecordBatch.from_arrays(
                     [part.column("text_row"), part.column("doc_id"), part.column("held_out"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids))), pa.array(rare, pa.list_(pa.binary()))],
                     ["text_row", "doc_id", "held_out", "ids", "rare"],
@@ -241,17 +293,22 @@ def _numbered(numbers: dict[bytes, int]):
 
 def _scored(model: States, usual: np.ndarray, seen: np.ndarray, total_log: float):
     """Tokens, known tokens and both scores of each text; the model's adds to the other what the states know of the words' order."""
+    names = [f"s{n}" for n in range(len(usual))]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                ids, begins, sizes, rare = _ragged(part, len(seen))
-                times = np.concatenate((seen, rare.field("n").fill_null(0).to_numpy(zero_copy_only=False)))[ids]
-                base = np.add.reduceat(np.log10(times + 1) - total_log, begins)
-                forward = _with_rare(model, usual, rare).likelihoods(ids, begins, sizes) / math.log(10)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("held_out"), pa.array(sizes), pa.array(np.add.reduceat((times > 0).astype(np.int64), begins)), pa.array(base), pa.array(base + forward)],
-                    ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"],
-                )
+        for part in itertools.chain.from_iterable(_runs(batch, 4 * TOKENS) for batch in batches):
+            ids, begins, sizes = _ragged(part, len(seen))
+            # Each text's uncommon words arrive in any order.
+            ends, rare = part.column("rare").offsets.to_numpy(), part.column("rare").flatten()
+            rare = rare.take(pa.array(np.argsort(rare.field("place").to_numpy() + np.repeat(ends[:-1].astype(np.int64), np.diff(ends)))))
+            column = lambda name: rare.field(name).fill_null(0).to_numpy(zero_copy_only=False)
+            times = np.concatenate((seen, column("n")))[ids]
+            base = np.add.reduceat(np.log10(times + 1) - total_log, begins)
+            say = np.vstack((model.say[:-1], _leanings(np.column_stack([column(n) for n in names]), usual)))
+            forward = replace(model, say=say).likelihoods(ids, begins, sizes) / math.log(10)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), part.column("held_out"), pa.array(sizes), pa.array(np.add.reduceat((times > 0).astype(np.int64), begins)), pa.array(base), pa.array(base + forward)],
+                ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"],
+            )
 
     return run
