@@ -10,6 +10,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -119,20 +120,19 @@ def _runs(batch: pa.RecordBatch, tokens: int) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start, end - start)
 
 
-def _ragged(batch: pa.RecordBatch, common: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _ragged(batch: pa.RecordBatch, common: int, first: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Numbers of words, where texts begin and their sizes.
 
-    Uncommon words are numbered on from the common ones over all texts, or
-    share one number if the batch doesn't list them.
+    Uncommon words are numbered on from the common ones over all texts, from
+    ``first`` on in each text; without it they share one number.
     """
     column = batch.column("ids")
     ends = column.offsets.to_numpy().astype(np.int64)
     ids = column.values.to_numpy()[ends[0] : ends[-1]].astype(np.int64)
-    if "rare" in batch.schema.names:
-        first = batch.column("rare").offsets.to_numpy().astype(np.int64)
-        ids += np.where(ids >= common, np.repeat(first[:-1] - first[0], np.diff(ends)), 0)
-    else:
+    if first is None:
         np.minimum(ids, common, out=ids)
+    else:
+        ids += np.where(ids >= common, np.repeat(first, np.diff(ends)), 0)
     return ids, ends[:-1] - ends[0], np.diff(ends)
 
 
@@ -156,16 +156,17 @@ def _expectations(model: States, last: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = [np.zeros((1, states)), np.zeros((states, states)), np.zeros_like(model.say)]
         for part in itertools.chain.from_iterable(_runs(batch, TOKENS) for batch in batches):
-            ids, begins, sizes = _ragged(part, common)
-            now = model
+            now, first = model, None
             if last:
-                rare = part.column("rare").flatten()
+                rare, first = part.column("rare").flatten(), part.column("rare").offsets.to_numpy().astype(np.int64)
+                first = first[:-1] - first[0]
                 now = replace(model, say=np.vstack((model.say[:common], np.repeat(model.say[common:], len(rare), axis=0))))
-            own, long, first = _segments(begins, sizes)
+            ids, begins, sizes = _ragged(part, common, first)
+            own, long, opens = _segments(begins, sizes)
             heard = np.zeros_like(now.say)
             for at in range(0, len(own), SIDE_BY_SIDE):
                 block = slice(at, at + SIDE_BY_SIDE)
-                starts, moves, spoken = now.expected(ids, own[block], long[block], first[block])
+                starts, moves, spoken = now.expected(ids, own[block], long[block], opens[block])
                 sums[0] += starts
                 sums[1] += moves
                 heard += spoken
@@ -209,12 +210,28 @@ def _common(counts: DataFrame) -> tuple[dict[bytes, int], np.ndarray]:
     return {word: n for n, word in enumerate(found["word"].to_pylist())}, found["n"].to_numpy().astype(float)
 
 
-def _with_counts(encoded: DataFrame, sums: DataFrame, states: int) -> DataFrame:
-    """Texts with the expected counts by state of their uncommon words; none for words that training didn't meet."""
-    counts = sums.where("word is not null").drop("row")
-    uses = encoded.select("text_row", F.posexplode("rare").alias("place", "word")).join(counts, "word", "left")
-    rare = uses.groupBy("text_row").agg(F.collect_list(F.struct("place", "n", *(f"s{n}" for n in range(states)))).alias("rare"))
-    return encoded.drop("rare").join(rare, "text_row", "left")
+def _form(states: int) -> np.dtype:
+    """What travels to the texts for each of their uncommon words: how often training met it, and its share in each state."""
+    return np.dtype([("n", "<i8"), ("shares", "<f2", (states,))])
+
+
+def _packed(states: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spoken = np.column_stack([batch.column(f"s{n}").to_numpy() for n in range(states)])
+            known = np.empty(batch.num_rows, _form(states))
+            known["n"], known["shares"] = batch.column("n").to_numpy(), spoken / np.maximum(spoken.sum(axis=1, keepdims=True), 1e-9)
+            packed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(known.itemsize), len(known), [None, pa.py_buffer(known.tobytes())])
+            yield pa.RecordBatch.from_arrays([batch.column("word"), packed.cast(pa.binary())], ["word", "known"])
+
+    return run
+
+
+def _known(encoded: DataFrame, sums: DataFrame, states: int) -> DataFrame:
+    """Per text, those of its uncommon words that training met, by their place among them."""
+    counts = sums.where("word is not null").drop("row").mapInArrow(_packed(states), "word binary, known binary")
+    uses = encoded.select("text_row", F.posexplode("rare").alias("place", "word")).join(counts, "word")
+    return uses.groupBy("text_row").agg(F.collect_list(F.struct("place", "known")).alias("known"))
 
 
 def score_texts(docs: DataFrame, held_out: Column, states: int = 6, rounds: int = 4) -> DataFrame:
@@ -245,7 +262,9 @@ def score_texts(docs: DataFrame, held_out: Column, states: int = 6, rounds: int
     for left in range(rounds - 1, -1, -1):
         discard(sums)
         model, usual, sums = _trained(model, encoded.where("not held_out"), last=not left)
-    scored = _with_counts(encoded, sums, states).mapInArrow(
+    known = written(_known(encoded, sums, states), "known-words")
+    discard(sums)
+    scored = encoded.withColumn("rare", F.size("rare")).join(known, "text_row", "left").mapInArrow(
         _scored(model, usual, seen, math.log10(total + kinds + 1)), "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
     )
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
@@ -293,18 +312,20 @@ def _numbered(numbers: dict[bytes, int]):
 
 def _scored(model: States, usual: np.ndarray, seen: np.ndarray, total_log: float):
     """Tokens, known tokens and both scores of each text; the model's adds to the other what the states know of the words' order."""
-    names = [f"s{n}" for n in range(len(usual))]
+    form = _form(len(usual))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in itertools.chain.from_iterable(_runs(batch, 4 * TOKENS) for batch in batches):
-            ids, begins, sizes = _ragged(part, len(seen))
-            # Each text's uncommon words arrive in any order.
-            ends, rare = part.column("rare").offsets.to_numpy(), part.column("rare").flatten()
-            rare = rare.take(pa.array(np.argsort(rare.field("place").to_numpy() + np.repeat(ends[:-1].astype(np.int64), np.diff(ends)))))
-            column = lambda name: rare.field(name).fill_null(0).to_numpy(zero_copy_only=False)
-            times = np.concatenate((seen, column("n")))[ids]
+            uncommon, known = part.column("rare").to_numpy().astype(np.int64), part.column("known")
+            first = np.cumsum(uncommon) - uncommon
+            ids, begins, sizes = _ragged(part, len(seen), first)
+            rare = np.zeros(uncommon.sum(), form)
+            met = known.flatten()
+            place = met.field("place").to_numpy() + np.repeat(first, pc.fill_null(pc.list_value_length(known), 0).to_numpy())
+            rare[place] = np.frombuffer(b"".join(met.field("known").to_pylist()), form)
+            times = np.concatenate((seen, rare["n"]))[ids]
             base = np.add.reduceat(np.log10(times + 1) - total_log, begins)
-            say = np.vstack((model.say[:-1], _leanings(np.column_stack([column(n) for n in names]), usual)))
+            say = np.vstack((model.say[:-1], _leanings(rare["n"][:, None] * rare["shares"].astype(float), usual)))
             forward = replace(model, say=say).likelihoods(ids, begins, sizes) / math.log(10)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("held_out"), pa.array(sizes), pa.array(np.add.reduceat((times > 0).astype(np.int64), begins)), pa.array(base), pa.array(base + forward)],
