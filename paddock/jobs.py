@@ -277,6 +277,16 @@ def runner_price_moves(spark: SparkSession, folder: str) -> DataFrame:
     return form_reports.runner_price_moves(_cards(t), _runners(t), t.races)
 
 
+def horse_head_to_heads(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return form_reports.horse_head_to_heads(t.runners, t.races)
+
+
+def runner_form_guide(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return form_reports.runner_form_guide(t.runners, t.races)
+
+
 def suspect_race_times(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return form_reports.suspect_race_times(t.races, t.courses)

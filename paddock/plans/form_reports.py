@@ -108,3 +108,70 @@ WITH told AS (
 SELECT race_id, 'rare_hour' AS reason, post_time, course_name, in_hour AS races_count FROM told WHERE in_hour < 0.01 * total
 UNION ALL SELECT race_id, 'same_start', post_time, course_name, together FROM told WHERE together > 1
 """
+
+
+def horse_head_to_heads(runners: DataFrame, races: DataFrame) -> DataFrame:
+    """Pairs of horses that met in more than one race, and how often the market preferred which.
+
+    Pairs are formed within a race only, so their number follows the number of
+    races and the size of a field.
+    """
+    entries = runners.groupBy("race_id", "horse_id").agg(F.min(odds(F.col("starting_price"))).alias("odds"))
+    left = entries.select("race_id", F.col("horse_id").alias("horse_a"), F.col("odds").alias("odds_a")).join(races.select("race_id", "post_time"), "race_id")
+    right = entries.select("race_id", F.col("horse_id").alias("horse_b"), F.col("odds").alias("odds_b"))
+    return (
+        left.join(right, "race_id").where("horse_a < horse_b").groupBy("horse_a", "horse_b")
+        .agg(F.count("*").alias("meetings"), F.count_if(F.col("odds_a") < F.col("odds_b")).alias("a_preferred"),
+             F.count_if(F.col("odds_b") < F.col("odds_a")).alias("b_preferred"), F.max("post_time").alias("last_meeting"))
+        .where("meetings > 1")
+    )
+
+
+HORSE_HEAD_TO_HEADS_SQL = f"""
+WITH priced AS (SELECT r.race_id, r.post_time, u.horse_id, {odds_sql('u.starting_price')} AS odds FROM runners u JOIN races r ON r.race_id = u.race_id),
+met AS (
+    SELECT a.horse_id AS horse_a, b.horse_id AS horse_b, a.race_id, a.post_time, MIN(a.odds) AS odds_a, MIN(b.odds) AS odds_b
+    FROM priced a JOIN priced b ON b.race_id = a.race_id AND a.horse_id < b.horse_id GROUP BY ALL)
+SELECT horse_a, horse_b, COUNT(*) AS meetings, COUNT(*) FILTER (odds_a < odds_b) AS a_preferred,
+       COUNT(*) FILTER (odds_b < odds_a) AS b_preferred, MAX(post_time) AS last_meeting
+FROM met GROUP BY horse_a, horse_b HAVING COUNT(*) > 1
+"""
+
+
+def runner_form_guide(runners: DataFrame, races: DataFrame, recent_days: int = 90) -> DataFrame:
+    """Every runner's form before its race: earlier runs on the course, recent runs and their mean chance by the odds.
+
+    One horse id may hold a large share of all runners, so its races at one
+    time are added up before they are put in order: what is ordered in one
+    place grows with the calendar, not with the number of runners.
+    """
+    chance = 1 / (1 + odds(F.col("starting_price")).cast("double"))
+    runs = (
+        runners.withColumn("chance", chance).groupBy("horse_id", "race_id").agg(F.sum("chance").alias("chances"), F.count("chance").alias("priced"))
+        .join(races.select("race_id", "course_id", "post_time"), "race_id")
+    )
+    on_course = runs.groupBy("horse_id", "course_id", "post_time").agg(F.count("*").alias("n"), F.sum("chances").alias("chances"), F.sum("priced").alias("priced"))
+    starts = on_course.groupBy("horse_id", "post_time").agg(F.sum("n").alias("n"), F.sum("chances").alias("chances"), F.sum("priced").alias("priced"))
+    recent = lambda column: F.expr(
+        f"sum({column}) OVER (PARTITION BY horse_id ORDER BY post_time RANGE BETWEEN "
+        f"INTERVAL '{recent_days} 00:00:00' DAY TO SECOND PRECEDING AND INTERVAL '0 00:00:00.000001' DAY TO SECOND PRECEDING)")
+    starts = starts.select("horse_id", "post_time", recent("n").alias("recent_runs"), F.try_divide(recent("chances"), recent("priced")).alias("recent_chance"))
+    earlier = Window.partitionBy("horse_id", "course_id").orderBy("post_time").rowsBetween(Window.unboundedPreceding, -1)
+    on_course = on_course.select("horse_id", "course_id", "post_time", F.sum("n").over(earlier).alias("course_runs"))
+    zero = F.lit(0).cast("long")
+    return (
+        runners.select("runner_id", "race_id", "horse_id").join(races.select("race_id", "course_id", "post_time"), "race_id")
+        .join(on_course, ["horse_id", "course_id", "post_time"]).join(starts, ["horse_id", "post_time"])
+        .select("runner_id", F.coalesce("course_runs", zero).alias("course_runs"), F.coalesce("recent_runs", zero).alias("recent_runs"), "recent_chance")
+    )
+
+
+RUNNER_FORM_GUIDE_SQL = f"""
+WITH priced AS (
+    SELECT u.runner_id, u.horse_id, r.race_id, r.course_id, r.post_time, 1 / (1 + {odds_sql('u.starting_price')}) AS chance
+    FROM runners u JOIN races r ON r.race_id = u.race_id)
+SELECT a.runner_id, COUNT(DISTINCT b.race_id) FILTER (b.course_id = a.course_id) AS course_runs,
+       COUNT(DISTINCT b.race_id) FILTER (b.post_time >= a.post_time - INTERVAL 2160 HOUR) AS recent_runs,
+       AVG(b.chance) FILTER (b.post_time >= a.post_time - INTERVAL 2160 HOUR) AS recent_chance
+FROM priced a LEFT JOIN priced b ON b.horse_id = a.horse_id AND b.post_time < a.post_time GROUP BY a.runner_id
+"""

@@ -51,6 +51,8 @@ CASES = {
     "horse_rest_days": (jobs.horse_rest_days, form.HORSE_REST_DAYS_SQL),
     "runner_starting_price_ranks": (jobs.runner_starting_price_ranks, form.RUNNER_STARTING_PRICE_RANKS_SQL),
     "runner_price_moves": (jobs.runner_price_moves, form.RUNNER_PRICE_MOVES_SQL),
+    "horse_head_to_heads": (jobs.horse_head_to_heads, form.HORSE_HEAD_TO_HEADS_SQL),
+    "runner_form_guide": (jobs.runner_form_guide, form.RUNNER_FORM_GUIDE_SQL),
     "suspect_race_times": (jobs.suspect_race_times, form.SUSPECT_RACE_TIMES_SQL),
     "resolve_horse_ids": (jobs.resolve_horse_ids, fr.RESOLVE_HORSE_IDS_SQL),
     "resolve_course_ids": (jobs.resolve_course_ids, fr.RESOLVE_COURSE_IDS_SQL),
