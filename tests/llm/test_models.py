@@ -41,6 +41,14 @@ def test_forward_recursion_sums_over_all_paths():
     assert np.isclose(model.likelihoods(ids, np.array([0]), np.array([5]))[0], math.log(total))
 
 
+def test_segments_count_every_word_and_move_once():
+    sizes = np.array([700, 1, 257, 256, 40])
+    begins, ids = np.cumsum(sizes) - sizes, np.random.default_rng(1).integers(0, 9, sizes.sum())
+    starts, moves, spoken = States.random(3, np.full(9, 1 / 9)).expected(ids, *hidden_markov._segments(begins, sizes))
+    assert np.allclose([starts.sum(), moves.sum()], [len(sizes), sizes.sum() - len(sizes)], rtol=1e-4)
+    assert np.allclose(spoken.sum(axis=1), np.bincount(ids), rtol=1e-4)
+
+
 def test_states_beat_word_frequencies_on_texts_kept_out(texts):
     kinds = ("red green blue pink", "one two three four")
     rows = [(k, " ".join(np.random.default_rng(k).choice(kinds[k % 2].split(), 40))) for k in range(60)] + [(900, None), (905, "unseen")]
