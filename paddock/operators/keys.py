@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.session import fix, shared_folder
+from paddock.session import written
 
 _LOCAL_BITS = 33  # monotonically_increasing_id puts the partition index above bit 33
 
@@ -43,20 +43,13 @@ def assign_ids(new_rows: DataFrame, key: Sequence[str], id_col: str, above: int,
     range-partitioned and sorted by key, each row takes its position within
     its partition, and a per-partition offset (one row per partition, so its
     size is bounded by the partition count) is added. The tagged rows are
-    checkpointed first so that counting and numbering see the same
+    written first so that counting and numbering see the same
     partitioning. Because the id is a rank of the key, the same new keys get
     the same ids at any partition count and on every rerun.
     """
     key = list(key)
-    spark = new_rows.sparkSession
-    shared_folder(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (
-        new_rows.repartitionByRange(n, *key)
-        .sortWithinPartitions(*key)
-        .withColumn("_row", F.monotonically_increasing_id())
-        .transform(fix)
-    )
+    ranges = new_rows.repartitionByRange(partitions, *key) if partitions else new_rows.repartitionByRange(*key)
+    tagged = written(ranges.sortWithinPartitions(*key).withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
     part = F.shiftright("_row", _LOCAL_BITS)
     offsets = (
         tagged.groupBy(part.alias("_part"))

@@ -4,9 +4,9 @@ Racecard lines need a race id, a course name and a usable post time. Runner
 lines need a race id, a horse name, a usable cloth number, and a race that is
 either stored or carried by a racecard line that passes its own rules.
 
-Rules are evaluated per line as array expressions (no shuffle); only the
-unknown-race rule needs a join, against the distinct known race ids, so a
-runner line meets at most one match and the large side is never duplicated.
+Rules are evaluated per line as array expressions (no shuffle). Only the
+unknown-race rule needs other tables. It first finds the unknown ids among the
+distinct race ids of the lines, which are far fewer than the lines themselves.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.operators.staging import POSITION, valid_racecards
+from paddock.session import written
 
 RACECARD_RULES = ("missing_race_id", "missing_course_name", "bad_post_time")
 RUNNER_RULES = ("missing_race_id", "missing_horse_name", "bad_cloth_number", "unknown_race")
@@ -32,6 +33,16 @@ def known_race_ids(staged_cards: DataFrame, races: DataFrame) -> DataFrame:
     return races.select("race_id").unionByName(carried).distinct()
 
 
+def unknown_race_ids(staged_runners: DataFrame, known_races: DataFrame) -> DataFrame:
+    """The distinct race ids of runner lines that are not among ``known_races``.
+
+    They are written to the shared folder, so Spark knows their size when it
+    plans a join: a few ids go to every task and the lines stay where they are.
+    """
+    named = staged_runners.select("race_id").where(F.col("race_id").isNotNull()).distinct()
+    return written(named.join(known_races.select("race_id"), "race_id", "left_anti"), "unknown-races")
+
+
 def checked_racecards(staged_cards: DataFrame) -> DataFrame:
     """Staged racecard lines with ``rules``, the racecard rules each breaks (empty if valid)."""
     rules = _rules(
@@ -42,20 +53,24 @@ def checked_racecards(staged_cards: DataFrame) -> DataFrame:
     return staged_cards.withColumn("rules", rules)
 
 
+def checked_fields(staged_runners: DataFrame, *more: tuple[str, F.Column]) -> DataFrame:
+    """Staged runner lines with ``rules``, the runner rules each breaks by its own fields, and those in ``more``."""
+    return staged_runners.withColumn("rules", _rules(
+        ("missing_race_id", F.col("race_id").isNull()),
+        ("missing_horse_name", F.col("horse_name").isNull()),
+        ("bad_cloth_number", F.col("cloth_int").isNull()),
+        *more,
+    ))
+
+
 def checked_runners(staged_runners: DataFrame, known_races: DataFrame) -> DataFrame:
     """Staged runner lines with ``rules``, the runner rules each breaks (empty if valid).
 
-    The unknown-race rule is a left join against the distinct known race ids
+    The unknown-race rule is a left join against the distinct unknown race ids
     (at most one match per line, so the runner side is never multiplied).
     """
-    known = known_races.select("race_id", F.lit(True).alias("_known"))
-    rules = _rules(
-        ("missing_race_id", F.col("race_id").isNull()),
-        ("missing_horse_name", F.col("horse_name").isNull()),
-        ("bad_cloth_number", F.col("cloth_int").isNull()),
-        ("unknown_race", F.col("race_id").isNotNull() & F.col("_known").isNull()),
-    )
-    return staged_runners.join(known, "race_id", "left").withColumn("rules", rules).drop("_known")
+    unknown = unknown_race_ids(staged_runners, known_races).select("race_id", F.lit(True).alias("_unknown"))
+    return checked_fields(staged_runners.join(unknown, "race_id", "left"), ("unknown_race", F.col("_unknown").isNotNull())).drop("_unknown")
 
 
 def rejected_lines(checked: DataFrame, feed_table: str) -> DataFrame:
