@@ -28,16 +28,18 @@ from paddock.operators.dedup import first_in_file_order
 from paddock.operators.staging import stage_racecards, stage_runners
 from paddock.operators.validation import (
     broken_rules,
+    checked_fields,
     checked_racecards,
     checked_runners,
     known_race_ids,
     passing,
     rejected_lines,
+    unknown_race_ids,
 )
 from paddock.plans import loads, stored_reports
-from paddock.session import fix, scratch_path
+from paddock.session import scratch_path
 from paddock.sources.tables import RACECARD_FEED, RUNNER_FEED
-from paddock.sources.warehouse import Warehouse
+from paddock.sources.warehouse import Change, Warehouse
 
 # Fields of the two feeds on one stream; a line fills those of its own feed table.
 ENVELOPE = ("feed_table", "feed", "file_day", "seq", "race_id", "post_time", "course_name",
@@ -80,7 +82,7 @@ def _runner_lines(wh: Warehouse, fresh: DataFrame, batch_id: int) -> DataFrame:
     of it and are left out, so a replayed batch does not hold its lines twice.
     """
     held = wh.table("pending_runners").where(F.col("batch_id") != batch_id)
-    return held.unionByName(fresh.withColumn("batch_id", F.lit(batch_id).cast("long"))).transform(fix)
+    return held.unionByName(fresh.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
 
 def _hold(wh: Warehouse, waiting: DataFrame) -> None:
@@ -89,9 +91,8 @@ def _hold(wh: Warehouse, waiting: DataFrame) -> None:
 
 def _split_known(runners: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(lines that can be judged now, lines whose race id is not known yet)."""
-    flagged = runners.join(known.select("race_id", F.lit(True).alias("_known")), "race_id", "left")
-    waiting = F.col("race_id").isNotNull() & F.col("_known").isNull()
-    return flagged.where(~waiting).drop("_known"), flagged.where(waiting).drop("_known")
+    unknown = unknown_race_ids(runners, known)
+    return runners.join(unknown, "race_id", "left_anti"), runners.join(unknown, "race_id", "left_semi")
 
 
 def _each_batch(wh: Warehouse, handle):
@@ -107,15 +108,14 @@ def load_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Load one micro-batch of envelope rows; hold back runner lines of races not known yet."""
     cards, fresh = _split(batch)
     runners = _runner_lines(wh, fresh, batch_id)
-    known = known_race_ids(cards, wh.table("races")).transform(fix)
-    ready, waiting = _split_known(runners, known)
-    loads.load(wh, cards, ready.drop("batch_id"), horse_names=runners)
+    ready, waiting = _split_known(runners, known_race_ids(cards, wh.table("races")))
+    loads.load(wh, cards, ready.drop("batch_id"), horse_names=runners, races_known=True)
     _hold(wh, waiting)
 
 
 def finish_load(wh: Warehouse) -> None:
     """After the streams end: quarantine held runner lines, which now break the unknown-race rule."""
-    held = wh.table("pending_runners").transform(fix)
+    held = wh.table("pending_runners")
     empty_cards = stage_racecards(wh.spark.createDataFrame([], RACECARD_FEED))
     loads.load(wh, empty_cards, held.drop("batch_id"), steps={"quarantine"}, quarantine_of=("runner_feed",))
     _hold(wh, held.limit(0))
@@ -151,35 +151,37 @@ def validate_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Quarantine the lines of one micro-batch that break a rule; hold runner lines of unknown races.
 
     ``counted_races`` collects the race ids known so far: stored ones and
-    those on valid racecard lines of earlier batches.
+    those on valid racecard lines of earlier batches. All of a batch is
+    published in one step.
     """
     cards, fresh = _split(batch)
     runners = _runner_lines(wh, fresh, batch_id)
-    checked_cards = checked_racecards(cards).transform(fix)
-    valid_ids = passing(checked_cards).select("race_id").distinct()
-    known = wh.table("counted_races").select("race_id").unionByName(valid_ids).distinct().transform(fix)
-    ready, waiting = _split_known(runners, known)
-    rejected = rejected_lines(checked_cards, "racecard_feed").unionByName(
-        rejected_lines(checked_runners(ready.drop("batch_id"), known), "runner_feed"))
-    new = loads.new_quarantine(rejected, wh.table("quarantine")).transform(fix)
-    new_ids = valid_ids.join(wh.table("counted_races").select("race_id"), "race_id", "left_anti").transform(fix)
-    wh.append("counted_races", new_ids.select("race_id", F.lit(None).cast("timestamp_ntz").alias("post_time")))
-    wh.append("quarantine", new)
-    _hold(wh, waiting)
+    checked_cards = checked_racecards(cards)
+
+    def validate(change: Change) -> None:
+        counted = change.before("counted_races").select("race_id")
+        new_ids = passing(checked_cards).select("race_id").distinct().join(counted, "race_id", "left_anti")
+        change.append("counted_races", new_ids.withColumn("post_time", F.lit(None).cast("timestamp_ntz")))
+        ready, waiting = _split_known(runners, change.after("counted_races"))
+        rejected = rejected_lines(checked_cards, "racecard_feed").unionByName(rejected_lines(checked_fields(ready), "runner_feed"))
+        change.append("quarantine", loads.new_quarantine(rejected, change.before("quarantine")))
+        change.replace("pending_runners", waiting)
+
+    wh.apply(validate)
 
 
 def finish_validation(wh: Warehouse) -> None:
-    held = wh.table("pending_runners").transform(fix)
+    held = wh.table("pending_runners")
     known = wh.table("counted_races").select("race_id")
     rejected = rejected_lines(checked_runners(held.drop("batch_id"), known), "runner_feed")
-    wh.append("quarantine", loads.new_quarantine(rejected, wh.table("quarantine")).transform(fix))
+    wh.append("quarantine", loads.new_quarantine(rejected, wh.table("quarantine")))
     _hold(wh, held.limit(0))
 
 
 def _count_stored(wh: Warehouse) -> None:
     """Note the stored races that aren't noted yet; a restart finds them all and adds none."""
     counted = wh.table("counted_races").select("race_id")
-    wh.append("counted_races", wh.table("races").select("race_id", "post_time").join(counted, "race_id", "left_anti").transform(fix))
+    wh.append("counted_races", wh.table("races").select("race_id", "post_time").join(counted, "race_id", "left_anti"))
 
 
 def run_validation(wh: Warehouse, stream: DataFrame, checkpoint: str | None = None) -> DataFrame:
@@ -197,16 +199,19 @@ def run_validation(wh: Warehouse, stream: DataFrame, checkpoint: str | None = No
 def count_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Count each race id not counted yet at its first valid line's post time, then refresh the hourly counts.
 
-    The hourly counts are recomputed from ``counted_races`` rather than
-    incremented, so a batch replayed after a failure between the two writes
-    cannot count a race twice or miss it.
+    The hourly counts are recomputed from ``counted_races`` and published
+    together with it, so a batch replayed after a failure cannot count a race
+    twice or miss it.
     """
     cards, _ = _split(batch)
     valid = passing(checked_racecards(cards)).withColumnRenamed("post_time_ts", "post_time")
     first = first_in_file_order(valid, ["race_id"], ["post_time"])
-    new = first.join(wh.table("counted_races").select("race_id"), "race_id", "left_anti").transform(fix)
-    wh.append("counted_races", new.select("race_id", "post_time"))
-    wh.replace("hourly_counts", stored_reports.races_per_hour(wh.table("counted_races")))
+
+    def count(change: Change) -> None:
+        change.append("counted_races", first.join(change.before("counted_races").select("race_id"), "race_id", "left_anti"))
+        change.replace("hourly_counts", stored_reports.races_per_hour(change.after("counted_races")))
+
+    wh.apply(count)
 
 
 def run_hourly_counts(wh: Warehouse, stream: DataFrame, checkpoint: str | None = None) -> DataFrame:
