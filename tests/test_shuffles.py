@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from paddock.operators.validation import checked_runners
+from paddock.sources.feed_files import numbered_feed_lines
 
 
 def test_runner_lines_are_not_shuffled_to_find_unknown_races(spark):
@@ -13,3 +14,13 @@ def test_runner_lines_are_not_shuffled_to_find_unknown_races(spark):
     assert "Exchange hashpartitioning" not in checked._jdf.queryExecution().executedPlan().toString()
     broken = checked.where(F.size("rules") > 0).select("race_id", "rules").distinct().collect()
     assert [(r.race_id, r.rules) for r in broken] == [("R99", ["unknown_race"])]
+
+
+def test_numbering_delivered_lines_does_not_shuffle_them(spark, tmp_path):
+    for feed, name, text in (("source1", "a.csv", "race_id,post_time,course_name\nR1,,Ascot\nR2,,Ascot\n"), ("source2", "a.json", '{"race_id": "R3"}\n')):
+        folder = tmp_path / feed / "racecards" / "file_day=2025-01-01"
+        folder.mkdir(parents=True)
+        (folder / name).write_text(text)
+    lines = numbered_feed_lines(spark, str(tmp_path), "racecards")
+    assert "Exchange hashpartitioning" not in lines._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.race_id, r.seq) for r in lines.collect()) == [("R1", 1), ("R2", 2), ("R3", 1)]
