@@ -49,6 +49,11 @@ def assign_ids(new_rows: DataFrame, key: Sequence[str], id_col: str, above: int,
     """
     key = list(key)
     ranges = new_rows.repartitionByRange(partitions, *key) if partitions else new_rows.repartitionByRange(*key)
+    return number_ranges(ranges, key, id_col, above)
+
+
+def number_ranges(ranges: DataFrame, key: Sequence[str], id_col: str, above: int) -> DataFrame:
+    """:func:`assign_ids` for rows that are range-partitioned by ``key`` already."""
     tagged = written(ranges.sortWithinPartitions(*key).withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
     part = F.shiftright("_row", _LOCAL_BITS)
     offsets = (

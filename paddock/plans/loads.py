@@ -27,8 +27,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.operators.dedup import first_in_file_order
-from paddock.operators.keys import assign_ids, max_id, new_dimension_rows, unseen
+from paddock.operators.dedup import first_in_file_order, first_unstored
+from paddock.operators.keys import max_id, new_dimension_rows, number_ranges, unseen
 from paddock.operators.staging import POSITION, stage_racecards, stage_runners
 from paddock.operators.validation import checked_fields, checked_racecards, checked_runners, known_race_ids, passing, rejected_lines
 from paddock.plans import feed_reports
@@ -47,7 +47,7 @@ class LoadCheckFailed(RuntimeError):
 
 @dataclass
 class Loaded:
-    """What a load added: per table its new rows, with names as well as ids, and their number."""
+    """What a load added: per table its new rows, with their names, and their number."""
 
     rows: dict[str, DataFrame]
     counts: dict[str, int]
@@ -66,17 +66,16 @@ def new_races(valid_cards: DataFrame, stored_races: DataFrame, courses: DataFram
                                                           "course_name", "left")
 
 
-def new_runners(valid_runners: DataFrame, stored_runners: DataFrame, horses: DataFrame) -> DataFrame:
-    """race_id, cloth_number, horse_name, starting_price, horse_id, runner_id for unstored keys.
+def new_runners(valid_runners: DataFrame, stored_runners: DataFrame) -> DataFrame:
+    """race_id, cloth_number, horse_name, starting_price, runner_id for unstored keys.
 
     Runner ids continue above the largest stored id, ranked by
     (race_id, cloth_number), so they do not depend on partitioning.
     """
+    key = ["race_id", "cloth_number"]
     rows = valid_runners.withColumnRenamed("cloth_int", "cloth_number")
-    first = first_in_file_order(rows, ["race_id", "cloth_number"], ["horse_name", "starting_price"])
-    fresh = unseen(first, stored_runners, ["race_id", "cloth_number"]).join(
-        horses.select("horse_name", "horse_id"), "horse_name", "left")
-    return assign_ids(fresh, ["race_id", "cloth_number"], "runner_id", max_id(stored_runners, "runner_id"))
+    fresh = first_unstored(rows, stored_runners, key, ["horse_name", "starting_price"])
+    return number_ranges(fresh, key, "runner_id", max_id(stored_runners, "runner_id"))
 
 
 def new_quarantine(rejected: DataFrame, stored: DataFrame) -> DataFrame:
@@ -107,8 +106,10 @@ def add_new_rows(change: Change, staged_cards: DataFrame, staged_runners: DataFr
     courses, horses, races, runners = (change.before(name) for name in STORED_TABLES)
     rows: dict[str, DataFrame] = {}
 
-    def add(name: str) -> DataFrame:
-        stored = change.append(name, rows[name]) if name in steps else rows[name]
+    def add(name: str, ids: DataFrame | None = None) -> DataFrame:
+        """Write a table's new rows; ``ids`` has the ids of their names, if they lack them."""
+        full = rows[name] if ids is None else rows[name].join(ids, "horse_name", "left")
+        stored = change.append(name, full) if name in steps else full
         if on_written is not None and name in steps:
             on_written(name)
         return stored
@@ -128,8 +129,8 @@ def add_new_rows(change: Change, staged_cards: DataFrame, staged_runners: DataFr
         rows["races"] = new_races(passing(checked_cards), races, courses)
         _require_none(add("races"), F.col("course_id").isNull(), "a new race names a course without an id")
     if "runners" in steps:
-        rows["runners"] = new_runners(passing(checked_runs), runners, horses)
-        _require_none(add("runners"), F.col("horse_id").isNull(), "a new runner names a horse without an id")
+        rows["runners"] = new_runners(passing(checked_runs), runners)
+        _require_none(add("runners", horses.select("horse_name", "horse_id")), F.col("horse_id").isNull(), "a new runner names a horse without an id")
     if "quarantine" in steps:
         parts = {"racecard_feed": checked_cards, "runner_feed": checked_runs}
         rejected = reduce(DataFrame.unionByName, [rejected_lines(parts[table], table) for table in quarantine_of])

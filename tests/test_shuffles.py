@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from paddock.operators.dedup import first_unstored
 from paddock.operators.validation import checked_runners
 from paddock.sources.feed_files import numbered_feed_lines
 
@@ -24,3 +25,14 @@ def test_numbering_delivered_lines_does_not_shuffle_them(spark, tmp_path):
     lines = numbered_feed_lines(spark, str(tmp_path), "racecards")
     assert "Exchange hashpartitioning" not in lines._jdf.queryExecution().executedPlan().toString()
     assert sorted((r.race_id, r.seq) for r in lines.collect()) == [("R1", 1), ("R2", 2), ("R3", 1)]
+
+
+def test_new_runners_are_found_and_ordered_by_one_shuffle_of_their_lines(spark):
+    lines = spark.createDataFrame(
+        [("source1", 1, "R2", 1, "Late"), ("source1", 2, "R1", 3, "First"), ("source2", 1, "R1", 3, "Second"), ("source1", 3, "R1", 1, "Held")],
+        "feed string, seq long, race_id string, cloth_number int, horse_name string").withColumn("file_day", F.lit("2025-01-01").cast("date"))
+    stored = spark.createDataFrame([("R1", 1), ("R1", 2)], "race_id string, cloth_number int")
+    fresh = first_unstored(lines, stored, ["race_id", "cloth_number"], ["horse_name"])
+    in_order = fresh.sortWithinPartitions("race_id", "cloth_number")
+    assert in_order._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert [tuple(r) for r in in_order.collect()] == [("R1", 3, "First"), ("R2", 1, "Late")]
