@@ -75,10 +75,13 @@ def apply_corrections(wh: Warehouse, staged_cards: DataFrame, staged_runners: Da
 
         runs = passing(checked_runners(staged_runners, known_race_ids(staged_cards, races))).withColumnRenamed("cloth_int", "cloth_number")
         runs = _latest(runs.withColumn("new_price", _price("starting_price")), ["race_id", "cloth_number"], ["horse_name", "new_price"])
-        runs = runs.join(horses.withColumnRenamed("horse_id", "new_horse_id"), "horse_name").withColumnRenamed("horse_name", "new_horse")
-        stored = runners.join(horses, "horse_id", "left").withColumn("old_price", _price("starting_price"))
+        runs = runs.withColumnRenamed("horse_name", "new_horse")
+        both = runners.withColumn("old_price", _price("starting_price")).join(runs, ["race_id", "cloth_number"]).join(horses, "horse_id", "left")
+        # Most runners are as last delivered, so only the others look up the id of their new horse.
+        unlike = written(both.where(_differs("horse_name", "new_horse") | _differs("old_price", "new_price")), "runner-versions")
+        new_horses = horses.select(F.col("horse_id").alias("new_horse_id"), F.col("horse_name").alias("new_horse"))
         run_fixes = written(
-            _renamed(stored.join(runs, ["race_id", "cloth_number"]), "horse_name", "new_horse")
+            _renamed(unlike.join(new_horses, "new_horse"), "horse_name", "new_horse")
             .where(F.col("renamed") | _differs("old_price", "new_price")), "runner-corrections")
 
         clock = lambda c: F.date_format(c, "yyyy-MM-dd HH:mm:ss")

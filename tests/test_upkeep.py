@@ -147,3 +147,11 @@ def test_entry_history_has_a_version_per_state(spark):
     assert [tuple(r)[2:] for r in found] == [
         (1, "Alder", "2/1", "x", day(1), day(3)), (2, "Alder", "3/1", "x", day(3), day(4)),
         (3, "Alder", "2/1", "x", day(4), day(5)), (4, "Alder", None, None, day(5), None)]
+
+
+def test_corrections_look_up_new_horses_only_for_runners_that_differ(loaded, monkeypatch):
+    wh, _, lines = loaded
+    kept, real = {}, upkeep.written
+    monkeypatch.setattr(upkeep, "written", lambda df, kind: kept.setdefault(kind, real(df, kind)))
+    upkeep.apply_corrections(wh, *lines)
+    assert 0 < kept["runner-corrections"].count() <= kept["runner-versions"].count() < wh.table("runners").count()
