@@ -160,7 +160,9 @@ def withdraw_lines(wh: Warehouse, before: Version, staged_cards: DataFrame, stag
 
         def settle(name: str, left: DataFrame, key: list[str], item: str, values: list[str]) -> None:
             """Make the rows in ``left`` those that were added to a table since ``before``."""
-            added = unseen(change.before(name), old[name], key)
+            kept = set(before.folders.get(name, [])) <= set(change.base.folders.get(name, []))
+            # A table that loads only appended to has its added rows in folders of their own.
+            added = wh.rows_since(name, before, change.base) if kept else unseen(change.before(name), old[name], key)
             both = added.join(left.select(*key, *[F.col(v).alias(f"_{v}") for v in values], F.lit(True).alias("_left")), key, "left")
             same = reduce(Column.__and__, [F.col(v).eqNullSafe(F.col(f"_{v}")) for v in values], F.lit(True))
             both = written(both.withColumn("change", F.when(F.col("_left").isNull(), "removed").when(~same, "replaced")), f"withdrawn-{name}")

@@ -155,3 +155,9 @@ def test_corrections_look_up_new_horses_only_for_runners_that_differ(loaded, mon
     monkeypatch.setattr(upkeep, "written", lambda df, kind: kept.setdefault(kind, real(df, kind)))
     upkeep.apply_corrections(wh, *lines)
     assert 0 < kept["runner-corrections"].count() <= kept["runner-versions"].count() < wh.table("runners").count()
+
+
+def test_a_withdrawal_finds_added_rows_without_comparing_keys(loaded, monkeypatch):
+    wh, before, lines = loaded
+    monkeypatch.setattr(upkeep, "unseen", lambda *_: pytest.fail("compared the keys of all stored rows"))
+    assert upkeep.withdraw_lines(wh, before, *lines, F.col("feed") == "source1").count() > 0
