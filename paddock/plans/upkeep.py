@@ -200,11 +200,15 @@ def entry_history(racecard_feed: DataFrame, runner_feed: DataFrame, races: DataF
     key = ["race_id", "cloth_number"]
     lines = stage_runners(runner_feed.withColumn("jockey", present(F.col("jockey"))), "jockey")
     valid = passing(checked_runners(lines, known_race_ids(stage_racecards(racecard_feed), races))).withColumnRenamed("cloth_int", "cloth_number")
-    days = _latest(valid.withColumn("day", F.col("file_day")), [*key, "day"], ["horse_name", "starting_price", "jockey"])
-    forms = days.select("horse_name").distinct().withColumn("form", normal_form(F.col("horse_name")))
+    # One shuffle by entry serves the days' last lines and the comparison of each day with the one before.
+    days = _latest(valid.withColumn("day", F.col("file_day")).repartition(*key), [*key, "day"], ["horse_name", "starting_price", "jockey"])
     in_order = Window.partitionBy(*key).orderBy("day")
-    state = F.struct("form", "starting_price", "jockey")
-    starts = days.join(forms, "horse_name").withColumn("changed", ~state.eqNullSafe(F.lag(state).over(in_order))).where("changed")
+    state = F.struct("horse_name", "starting_price", "jockey")
+    changes = days.withColumn("last", F.lag(state).over(in_order)).where(~state.eqNullSafe(F.col("last")))
+    # Only a name that replaces another, with nothing else changed, needs its normal form.
+    respelled = F.col("starting_price").eqNullSafe(F.col("last.starting_price")) & F.col("jockey").eqNullSafe(F.col("last.jockey")) & F.col("last").isNotNull()
+    forms = [normal_form(F.when(respelled, F.col(name))) for name in ("horse_name", "last.horse_name")]
+    starts = changes.where(~respelled | (forms[0] != forms[1]))
     return starts.select(
         *key, F.row_number().over(in_order).alias("version"), "horse_name", "starting_price", "jockey",
         F.col("day").alias("valid_from"), F.lead("day").over(in_order).alias("valid_to"))

@@ -161,3 +161,9 @@ def test_a_withdrawal_finds_added_rows_without_comparing_keys(loaded, monkeypatc
     wh, before, lines = loaded
     monkeypatch.setattr(upkeep, "unseen", lambda *_: pytest.fail("compared the keys of all stored rows"))
     assert upkeep.withdraw_lines(wh, before, *lines, F.col("feed") == "source1").count() > 0
+
+
+def test_entry_history_shuffles_lines_once_and_versions_once(spark, small):
+    cards, runners, races = (read_table(spark, small, name) for name in ("racecard_feed", "runner_feed", "races"))
+    plan = upkeep.entry_history(cards, runners, races)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
