@@ -143,7 +143,10 @@ def runner_form_guide(runners: DataFrame, races: DataFrame, recent_days: int = 9
 
     One horse id may hold a large share of all runners, so its races at one
     time are added up before they are put in order: what is ordered in one
-    place grows with the calendar, not with the number of runners.
+    place grows with the calendar, not with the number of runners. Recent runs
+    are a running total in which every start counts until ``recent_days`` have
+    passed, so no start is added up again for each later one. Chances are
+    totalled as decimals, which leave no rest when they are taken off again.
     """
     chance = 1 / (1 + odds(F.col("starting_price")).cast("double"))
     runs = (
@@ -152,10 +155,16 @@ def runner_form_guide(runners: DataFrame, races: DataFrame, recent_days: int = 9
     )
     on_course = runs.groupBy("horse_id", "course_id", "post_time").agg(F.count("*").alias("n"), F.sum("chances").alias("chances"), F.sum("priced").alias("priced"))
     starts = on_course.groupBy("horse_id", "post_time").agg(F.sum("n").alias("n"), F.sum("chances").alias("chances"), F.sum("priced").alias("priced"))
-    recent = lambda column: F.expr(
+    starts = starts.repartition("horse_id").withColumn("chances", F.coalesce("chances", F.lit(0)).cast("decimal(38,20)"))
+    sums = ("n", "chances", "priced")
+    passed = F.col("post_time") + F.expr(f"INTERVAL '{recent_days} 00:00:00' DAY TO SECOND")
+    counts = F.struct("post_time", *sums, F.lit(True).alias("start"))
+    ends = F.struct(passed.alias("post_time"), *[(-F.col(c)).alias(c) for c in sums], F.lit(False).alias("start"))
+    total = lambda column: F.expr(
         f"sum({column}) OVER (PARTITION BY horse_id ORDER BY post_time RANGE BETWEEN "
-        f"INTERVAL '{recent_days} 00:00:00' DAY TO SECOND PRECEDING AND INTERVAL '0 00:00:00.000001' DAY TO SECOND PRECEDING)")
-    starts = starts.select("horse_id", "post_time", recent("n").alias("recent_runs"), F.try_divide(recent("chances"), recent("priced")).alias("recent_chance"))
+        "UNBOUNDED PRECEDING AND INTERVAL '0 00:00:00.000001' DAY TO SECOND PRECEDING)")
+    starts = starts.select("horse_id", F.inline(F.array(counts, ends))).select("horse_id", "post_time", "start", *[total(c).alias(c) for c in sums]).where("start")
+    starts = starts.select("horse_id", "post_time", F.col("n").alias("recent_runs"), F.try_divide(F.col("chances").cast("double"), "priced").alias("recent_chance"))
     earlier = Window.partitionBy("horse_id", "course_id").orderBy("post_time").rowsBetween(Window.unboundedPreceding, -1)
     on_course = on_course.select("horse_id", "course_id", "post_time", F.sum("n").over(earlier).alias("course_runs"))
     zero = F.lit(0).cast("long")

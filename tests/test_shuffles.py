@@ -1,9 +1,12 @@
-"""Steps over all feed lines that must leave the lines where they are."""
+"""Steps over all feed lines or runners that must not move, sort or add them up more than needed."""
+
+import re
 
 from pyspark.sql import functions as F
 
 from paddock.operators.dedup import first_unstored
 from paddock.operators.validation import checked_runners
+from paddock.plans.form_reports import runner_form_guide
 from paddock.sources.feed_files import numbered_feed_lines
 
 
@@ -36,3 +39,15 @@ def test_new_runners_are_found_and_ordered_by_one_shuffle_of_their_lines(spark):
     in_order = fresh.sortWithinPartitions("race_id", "cloth_number")
     assert in_order._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert [tuple(r) for r in in_order.collect()] == [("R1", 3, "First"), ("R2", 1, "Late")]
+
+
+def test_recent_runs_are_a_running_total(spark):
+    runners = spark.createDataFrame([(i, f"R{i}", 1, 1, price) for i, price in ((1, "3/1"), (2, "EVS"), (3, None), (4, "EVS"))],
+                                    "runner_id long, race_id string, horse_id long, cloth_number int, starting_price string")
+    races = spark.createDataFrame(
+        [("R1", "2025-01-01 12:00:00", 1), ("R2", "2025-01-02 12:00:00", 1), ("R3", "2025-04-01 12:00:00", 1), ("R4", "2025-07-01 12:00:00", 2)],
+        "race_id string, post_time string, course_id long").withColumn("post_time", F.col("post_time").cast("timestamp_ntz"))
+    guide = runner_form_guide(runners, races)
+    frames = re.findall(r"specifiedwindowframe\(\w+, ([^,]+),", guide._jdf.queryExecution().executedPlan().toString())
+    assert frames and set(frames) == {"unboundedpreceding$()"}
+    assert {tuple(r) for r in guide.collect()} == {(1, 0, 0, None), (2, 1, 1, 0.25), (3, 2, 2, 0.375), (4, 0, 0, None)}
