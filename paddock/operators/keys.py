@@ -83,6 +83,15 @@ def new_dimension_rows(candidate_names: DataFrame, stored: DataFrame, name_col:
     return assign_ids(names, [name_col], id_col, max_id(stored, id_col)).select(id_col, name_col)
 
 
+def looked_up(dimension: DataFrame) -> DataFrame:
+    """A large dimension for a join with many rows, which then needs memory for its own names only.
+
+    A single name may stand on a large share of the rows. They pass by the
+    dimension's names one at a time and are never sorted.
+    """
+    return dimension.hint("shuffle_hash")
+
+
 def resolve_ids(rows: DataFrame, dimension: DataFrame, name_col: str, id_col: str) -> DataFrame:
     """Attach the id of the dimension row with exactly the same name, else null."""
     return rows.join(dimension.select(name_col, id_col), name_col, "left")

@@ -5,6 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from paddock.operators.dedup import first_unstored
+from paddock.operators.keys import looked_up, resolve_ids
 from paddock.operators.validation import checked_runners
 from paddock.plans.form_reports import runner_form_guide
 from paddock.sources.feed_files import numbered_feed_lines
@@ -51,3 +52,12 @@ def test_recent_runs_are_a_running_total(spark):
     frames = re.findall(r"specifiedwindowframe\(\w+, ([^,]+),", guide._jdf.queryExecution().executedPlan().toString())
     assert frames and set(frames) == {"unboundedpreceding$()"}
     assert {tuple(r) for r in guide.collect()} == {(1, 0, 0, None), (2, 1, 1, 0.25), (3, 2, 2, 0.375), (4, 0, 0, None)}
+
+
+def test_many_rows_of_one_name_are_not_sorted_to_find_its_id(spark):
+    rows = spark.range(1000).select("id", F.when(F.col("id") % 100 > 0, F.lit("Common")).otherwise(F.lit("Unknown")).alias("horse_name"))
+    horses = spark.createDataFrame([(7, "Common"), (8, "Other")], "horse_id long, horse_name string")
+    found = resolve_ids(rows, looked_up(horses), "horse_name", "horse_id")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
+    assert {tuple(r) for r in found.groupBy("horse_name", "horse_id").count().collect()} == {("Common", 7, 990), ("Unknown", None, 10)}
