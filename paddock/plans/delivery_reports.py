@@ -12,18 +12,21 @@ from paddock.operators.validation import checked_racecards, checked_runners, kno
 from paddock.plans.feed_reports import staged_sql
 
 
-def _outcomes(checked: DataFrame, stored: DataFrame, key: list[str], feed_table: str) -> DataFrame:
+def line_outcomes(checked: DataFrame, stored: DataFrame, key: list[str], feed_table: str) -> DataFrame:
     """Lines per feed, day and outcome for one feed table.
 
     Lines are first counted per key and file, which leaves a few rows of each
     key, however often it was delivered. Of the file that holds a key's first
-    valid line, one line was added.
+    valid line, one line was added. Stored keys travel with the counts, as if
+    they came before all files, so the counts are put in order once.
     """
     rejected = checked.where(F.size("rules") > 0).groupBy("feed", "file_day").agg(F.count("*").alias("lines"))
-    files = passing(checked).groupBy("feed", "file_day", *key).agg(F.count("*").alias("lines"))
-    files = files.join(stored.select(*key).distinct().withColumn("stored", F.lit(True)), key, "left")
-    first = F.row_number().over(Window.partitionBy(*key).orderBy(feed_rank(), "file_day")) == 1
-    added = F.when(first & F.col("stored").isNull(), 1).otherwise(0)
+    files = passing(checked).groupBy("feed", "file_day", *key).agg(F.count("*").alias("lines")).withColumn("held", F.lit(False))
+    held = stored.select(*key, F.lit(0).cast("long").alias("lines"), F.lit(True).alias("held"))
+    in_order = Window.partitionBy(*key).orderBy(F.desc("held"), feed_rank(), "file_day")
+    files = files.unionByName(held, allowMissingColumns=True).select(
+        "feed", "file_day", "lines", "held", F.row_number().over(in_order).alias("place"), F.first("held").over(in_order).alias("stored")).where("not held")
+    added = F.when(F.col("place") == 1, 1).otherwise(0)
     kept = F.when(F.col("stored"), "already_stored").otherwise("superseded")
     told = files.withColumn("added", added).select("feed", "file_day", F.explode(F.array(
         F.struct(F.lit("added").alias("outcome"), F.col("added").cast("long").alias("lines")),
@@ -35,8 +38,8 @@ def _outcomes(checked: DataFrame, stored: DataFrame, key: list[str], feed_table:
 def trace_feed_lines(staged_cards: DataFrame, staged_runners: DataFrame, races: DataFrame, runners: DataFrame) -> DataFrame:
     """What a load makes of every delivered line: added, already_stored, superseded or rejected, per feed and day."""
     checked = checked_runners(staged_runners, known_race_ids(staged_cards, races)).withColumnRenamed("cloth_int", "cloth_number")
-    return _outcomes(checked_racecards(staged_cards), races, ["race_id"], "racecard_feed").unionByName(
-        _outcomes(checked, runners, ["race_id", "cloth_number"], "runner_feed"))
+    return line_outcomes(checked_racecards(staged_cards), races, ["race_id"], "racecard_feed").unionByName(
+        line_outcomes(checked, runners, ["race_id", "cloth_number"], "runner_feed"))
 
 
 TRACE_FEED_LINES_SQL = f"""

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from paddock.operators.dedup import first_unstored
 from paddock.operators.keys import looked_up, resolve_ids
-from paddock.operators.validation import checked_runners
+from paddock.operators.validation import checked_fields, checked_runners
+from paddock.plans.delivery_reports import line_outcomes
 from paddock.plans.form_reports import runner_form_guide
 from paddock.sources.feed_files import numbered_feed_lines
 
@@ -61,3 +62,15 @@ def test_many_rows_of_one_name_are_not_sorted_to_find_its_id(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "Sort " not in plan
     assert {tuple(r) for r in found.groupBy("horse_name", "horse_id").count().collect()} == {("Common", 7, 990), ("Unknown", None, 10)}
+
+
+def test_outcomes_of_lines_are_told_without_a_join_with_the_stored_keys(spark):
+    lines = spark.createDataFrame(
+        [("source2", "R1", 1), ("source1", "R1", 1), ("source1", "R1", 1), ("source1", "R2", 1), ("source2", None, 1)],
+        "feed string, race_id string, cloth_int int").withColumn("file_day", F.lit("2025-01-01").cast("date")).withColumn("horse_name", F.lit("Horse"))
+    checked = checked_fields(lines).withColumnRenamed("cloth_int", "cloth_number")
+    stored = spark.createDataFrame([("R2", 1), ("R2", 1), ("R3", 1)], "race_id string, cloth_number int")
+    told = line_outcomes(checked, stored, ["race_id", "cloth_number"], "runner_feed")
+    assert "Join" not in told._jdf.queryExecution().executedPlan().toString()
+    assert {(r.feed, r.outcome, r.lines) for r in told.collect()} == {
+        ("source1", "added", 1), ("source1", "superseded", 1), ("source1", "already_stored", 1), ("source2", "superseded", 1), ("source2", "rejected", 1)}
