@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from paddock.session import written
 
+FEW_KEYS = 1_000_000  # some 100 MB in the memory of each executor
 _LOCAL_BITS = 33  # monotonically_increasing_id puts the partition index above bit 33
 
 
@@ -83,6 +84,11 @@ def new_dimension_rows(candidate_names: DataFrame, stored: DataFrame, name_col:
     return assign_ids(names, [name_col], id_col, max_id(stored, id_col)).select(id_col, name_col)
 
 
+def sent_whole(keys: DataFrame) -> DataFrame:
+    """Written keys for a join with many rows: up to ``FEW_KEYS`` go to every task, so that the rows stay where they are."""
+    return F.broadcast(keys) if keys.count() <= FEW_KEYS else keys
+
+
 def looked_up(dimension: DataFrame) -> DataFrame:
     """A large dimension for a join with many rows, which then needs memory for its own names only.
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paddock.operators.keys import sent_whole
 from paddock.operators.staging import POSITION, valid_racecards
 from paddock.session import written
 
@@ -36,11 +37,11 @@ def known_race_ids(staged_cards: DataFrame, races: DataFrame) -> DataFrame:
 def unknown_race_ids(staged_runners: DataFrame, known_races: DataFrame) -> DataFrame:
     """The distinct race ids of runner lines that are not among ``known_races``.
 
-    They are written to the shared folder, so Spark knows their size when it
-    plans a join: a few ids go to every task and the lines stay where they are.
+    They are written to the shared folder and counted before they are joined:
+    unless they are very many, they go to every task and the lines stay where they are.
     """
     named = staged_runners.select("race_id").where(F.col("race_id").isNotNull()).distinct()
-    return written(named.join(known_races.select("race_id"), "race_id", "left_anti"), "unknown-races")
+    return sent_whole(written(named.join(known_races.select("race_id"), "race_id", "left_anti"), "unknown-races"))
 
 
 def checked_racecards(staged_cards: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def checked_runners(staged_runners: DataFrame, known_races: DataFrame) -> DataFr
     The unknown-race rule is a left join against the distinct unknown race ids
     (at most one match per line, so the runner side is never multiplied).
     """
-    unknown = unknown_race_ids(staged_runners, known_races).select("race_id", F.lit(True).alias("_unknown"))
+    unknown = unknown_race_ids(staged_runners, known_races).withColumn("_unknown", F.lit(True))
     return checked_fields(staged_runners.join(unknown, "race_id", "left"), ("unknown_race", F.col("_unknown").isNotNull())).drop("_unknown")
 
 

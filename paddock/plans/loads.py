@@ -28,11 +28,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.operators.dedup import first_in_file_order, first_unstored
-from paddock.operators.keys import max_id, new_dimension_rows, number_ranges, unseen
+from paddock.operators.keys import looked_up, max_id, new_dimension_rows, number_ranges, sent_whole, unseen
 from paddock.operators.staging import POSITION, stage_racecards, stage_runners
 from paddock.operators.validation import checked_fields, checked_racecards, checked_runners, known_race_ids, passing, rejected_lines
 from paddock.plans import feed_reports
-from paddock.session import fix, shared_folder
+from paddock.session import fix, shared_folder, written
 from paddock.sources.feed_files import FEEDS, FeedFormat, numbered_feed_lines, require_fit
 from paddock.sources.tables import RACECARD_FEED, STORED_TABLES
 from paddock.sources.warehouse import Change, Warehouse
@@ -108,7 +108,7 @@ def add_new_rows(change: Change, staged_cards: DataFrame, staged_runners: DataFr
 
     def add(name: str, ids: DataFrame | None = None) -> DataFrame:
         """Write a table's new rows; ``ids`` has the ids of their names, if they lack them."""
-        full = rows[name] if ids is None else rows[name].join(ids, "horse_name", "left")
+        full = rows[name] if ids is None else rows[name].join(looked_up(ids), "horse_name", "left")
         stored = change.append(name, full) if name in steps else full
         if on_written is not None and name in steps:
             on_written(name)
@@ -190,7 +190,8 @@ def admit_waiting_runners(wh: Warehouse, staged_runners: DataFrame) -> Loaded:
     def admit(change: Change) -> tuple[Loaded, Change]:
         quarantine = change.before("quarantine")
         waiting = quarantine.where((F.col("feed_table") == "runner_feed") & (F.col("rules") == F.array(F.lit("unknown_race"))))
-        lines = staged_runners.join(waiting.select(*POSITION).distinct(), list(POSITION), "left_semi")
+        places = sent_whole(written(waiting.select(*POSITION).distinct(), "waiting-lines"))
+        lines = staged_runners.join(places, list(POSITION), "left_semi")
         ready = lines.join(change.before("races").select("race_id"), "race_id", "left_semi").transform(fix)
         loaded = add_new_rows(change, stage_racecards(wh.spark.createDataFrame([], RACECARD_FEED)), ready, steps={"horses", "runners"})
         if not ready.isEmpty():

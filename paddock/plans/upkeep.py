@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.conform import feed_rank, file_order, present
 from paddock.functions.names import normal_form
-from paddock.operators.keys import distinct_names, max_id, unseen
+from paddock.operators.keys import distinct_names, max_id, sent_whole, unseen
 from paddock.operators.dedup import first_in_file_order
 from paddock.operators.staging import stage_racecards, stage_runners
 from paddock.operators.validation import checked_racecards, checked_runners, known_race_ids, passing, rejected_lines
@@ -123,19 +123,23 @@ def merge_name_variants(wh: Warehouse, before: Version, staged_cards: DataFrame,
             id_col, name_col = f"{kind}_id", f"{kind}_name"
             known = max_id(wh.table(dimension, before), id_col)
             names = change.before(dimension).withColumn("form", normal_form(F.col(name_col)))
-            first = lines.where(F.col(name_col).isNotNull()).groupBy(name_col).agg(F.min(file_order()).alias("line"))
+            # Few names share their form with another, so only the lines and rows of those are looked at.
+            several = names.groupBy("form").agg(F.count("*").alias("n")).where("n > 1").select("form")
+            alike = written(names.join(several, "form"), "alike-names")
+            first = lines.join(sent_whole(alike.select(name_col)), name_col, "left_semi").groupBy(name_col).agg(F.min(file_order()).alias("line"))
             late = F.col(id_col) > known
             order = F.struct(late.alias("late"), F.when(~late, F.col(id_col)).alias("old_id"), F.when(late, F.col("line")).alias("line"), id_col, name_col)
-            kept = names.join(first, name_col, "left").groupBy("form").agg(F.min(order).alias("kept"), F.count("*").alias("n")).where("n > 1")
+            kept = alike.join(first, name_col, "left").groupBy("form").agg(F.min(order).alias("kept"))
             merged = written(
-                names.join(kept, "form").where(F.col(id_col) != F.col(f"kept.{id_col}"))
+                alike.join(kept, "form").where(F.col(id_col) != F.col(f"kept.{id_col}"))
                 .select(id_col, name_col, F.col(f"kept.{id_col}").alias("kept_id"), F.col(f"kept.{name_col}").alias("kept_name")), "merged-names")
             rows = change.before(facts)
-            moved = rows.groupBy(id_col).agg(F.count("*").alias("moved"))
+            new_ids = sent_whole(merged.select(id_col, "kept_id"))
+            moved = rows.join(new_ids, id_col, "left_semi").groupBy(id_col).agg(F.count("*").alias("moved"))
             told.append(merged.join(moved, id_col, "left").select(
                 F.lit(kind).alias("kind"), F.col(name_col).alias("name"), "kept_name", F.coalesce("moved", F.lit(0).cast("long")).alias("moved")))
             if not merged.isEmpty():
-                pointed = rows.join(merged.select(id_col, "kept_id"), id_col, "left")
+                pointed = rows.join(new_ids, id_col, "left")
                 change.replace(facts, pointed.withColumn(id_col, F.coalesce("kept_id", id_col)))
                 change.replace(dimension, change.before(dimension).join(merged, id_col, "left_anti"))
         return told[0].unionByName(told[1])

@@ -74,3 +74,17 @@ def test_outcomes_of_lines_are_told_without_a_join_with_the_stored_keys(spark):
     assert "Join" not in told._jdf.queryExecution().executedPlan().toString()
     assert {(r.feed, r.outcome, r.lines) for r in told.collect()} == {
         ("source1", "added", 1), ("source1", "superseded", 1), ("source1", "already_stored", 1), ("source2", "superseded", 1), ("source2", "rejected", 1)}
+
+
+def test_lines_stay_where_they_are_for_more_unknown_races_than_spark_sends_by_itself(spark):
+    lines = spark.range(1000).select(
+        F.concat(F.lit("R"), F.col("id") % 100).alias("race_id"), F.lit("Horse").alias("horse_name"), F.lit(1).alias("cloth_int"))
+    known = spark.range(50).select(F.concat(F.lit("R"), F.col("id")).alias("race_id"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        checked = checked_runners(lines, known)
+        assert "Exchange hashpartitioning" not in checked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert checked.where(F.size("rules") > 0).count() == 500
