@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.operators.dedup import first_in_file_order, first_unstored
-from paddock.operators.keys import looked_up, max_id, new_dimension_rows, number_ranges, sent_whole, unseen
+from paddock.operators.keys import looked_up, max_id, new_dimension_rows, number_ranges, resolve_ids, sent_whole, unseen
 from paddock.operators.staging import POSITION, stage_racecards, stage_runners
 from paddock.operators.validation import checked_fields, checked_racecards, checked_runners, known_race_ids, passing, rejected_lines
 from paddock.plans import feed_reports
@@ -67,14 +67,16 @@ def new_races(valid_cards: DataFrame, stored_races: DataFrame, courses: DataFram
 
 
 def new_runners(valid_runners: DataFrame, stored_runners: DataFrame) -> DataFrame:
-    """race_id, cloth_number, horse_name, starting_price, runner_id for unstored keys.
+    """race_id, cloth_number, horse_id, starting_price, runner_id for unstored keys.
 
-    Runner ids continue above the largest stored id, ranked by
+    The lines carry their horse's id instead of its name, so that little has to
+    move to find each key's first line, and the rows can be stored in the order
+    of their keys. Runner ids continue above the largest stored id, ranked by
     (race_id, cloth_number), so they do not depend on partitioning.
     """
     key = ["race_id", "cloth_number"]
     rows = valid_runners.withColumnRenamed("cloth_int", "cloth_number")
-    fresh = first_unstored(rows, stored_runners, key, ["horse_name", "starting_price"])
+    fresh = first_unstored(rows, stored_runners, key, ["horse_id", "starting_price"])
     return number_ranges(fresh, key, "runner_id", max_id(stored_runners, "runner_id"))
 
 
@@ -106,10 +108,9 @@ def add_new_rows(change: Change, staged_cards: DataFrame, staged_runners: DataFr
     courses, horses, races, runners = (change.before(name) for name in STORED_TABLES)
     rows: dict[str, DataFrame] = {}
 
-    def add(name: str, ids: DataFrame | None = None) -> DataFrame:
-        """Write a table's new rows; ``ids`` has the ids of their names, if they lack them."""
-        full = rows[name] if ids is None else rows[name].join(looked_up(ids), "horse_name", "left")
-        stored = change.append(name, full) if name in steps else full
+    def add(name: str) -> DataFrame:
+        """Write a table's new rows."""
+        stored = change.append(name, rows[name]) if name in steps else rows[name]
         if on_written is not None and name in steps:
             on_written(name)
         return stored
@@ -129,8 +130,9 @@ def add_new_rows(change: Change, staged_cards: DataFrame, staged_runners: DataFr
         rows["races"] = new_races(passing(checked_cards), races, courses)
         _require_none(add("races"), F.col("course_id").isNull(), "a new race names a course without an id")
     if "runners" in steps:
-        rows["runners"] = new_runners(passing(checked_runs), runners)
-        _require_none(add("runners", horses.select("horse_name", "horse_id")), F.col("horse_id").isNull(), "a new runner names a horse without an id")
+        rows["runners"] = new_runners(resolve_ids(passing(checked_runs), looked_up(horses), "horse_name", "horse_id"), runners)
+        _require_none(add("runners"), F.col("horse_id").isNull(), "a new runner names a horse without an id")
+        rows["runners"] = rows["runners"].join(looked_up(horses.dropDuplicates(["horse_id"])), "horse_id", "left")
     if "quarantine" in steps:
         parts = {"racecard_feed": checked_cards, "runner_feed": checked_runs}
         rejected = reduce(DataFrame.unionByName, [rejected_lines(parts[table], table) for table in quarantine_of])

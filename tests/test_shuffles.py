@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 
 from paddock.operators.dedup import first_unstored
 from paddock.operators.keys import looked_up, resolve_ids
+from paddock.operators.staging import stage_racecards, stage_runners
 from paddock.operators.validation import checked_fields, checked_runners
+from paddock.plans import loads
 from paddock.plans.delivery_reports import line_outcomes
 from paddock.plans.form_reports import runner_form_guide
 from paddock.sources.feed_files import numbered_feed_lines
+from paddock.sources.warehouse import Warehouse
 
 
 def test_runner_lines_are_not_shuffled_to_find_unknown_races(spark):
@@ -88,3 +91,22 @@ def test_lines_stay_where_they_are_for_more_unknown_races_than_spark_sends_by_it
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert checked.where(F.size("rules") > 0).count() == 500
+
+
+def _lines(spark, races):
+    """Made-up lines of some races with ten runners each, as staged."""
+    day = F.lit("2025-01-01").cast("date").alias("file_day")
+    race = lambda number: F.format_string("R%03d", number).alias("race_id")
+    cards = spark.range(*races).select(F.lit("source1").alias("feed"), day, F.col("id").alias("seq"), race(F.col("id")),
+                                       F.lit("2025-01-02 12:00:00").alias("post_time"), F.lit("Ascot").alias("course_name"))
+    runners = spark.range(races[0] * 10, races[1] * 10).select(
+        F.lit("source1").alias("feed"), day, F.col("id").alias("seq"), race((F.col("id") / 10).cast("long")), F.format_string("Horse %d", F.col("id") % 37).alias("horse_name"),
+        (F.col("id") % 10 + 1).cast("string").alias("cloth_number"), F.lit("2/1").alias("starting_price"))
+    return stage_racecards(cards), stage_runners(runners)
+
+
+def test_new_runners_are_stored_in_the_order_they_were_found(spark, tmp_path):
+    wh = Warehouse.open(spark, f"file://{tmp_path}/warehouse")
+    loads.load(wh, *_lines(spark, (0, 40)))
+    stored = [(r.race_id, r.cloth_number, r.runner_id) for r in wh.table("runners").collect()]
+    assert len(stored) == 400 and stored == sorted(stored) and [r[2] for r in stored] == list(range(1, 401))
