@@ -170,17 +170,21 @@ def inserted_summary(wh: Warehouse, loaded: Loaded) -> DataFrame:
     return wh.spark.createDataFrame(list(loaded.counts.items()), "table_name string, inserted bigint")
 
 
-def runners_added(wh: Warehouse, loaded: Loaded) -> DataFrame:
-    """race_id, cloth_number, horse_name, starting_price, post_time, course_name of the runners that a load added.
+def runners_added(wh: Warehouse, *parts: tuple[Loaded, dict[str, str | int]]) -> DataFrame:
+    """race_id, cloth_number, horse_name, starting_price, post_time, course_name of the runners that some loads added.
 
-    The race's time and course are those stored now.
+    Each load comes with further columns for its own rows, by name. The races'
+    times and courses are those stored now; they and the horses are looked up
+    once for the runners of all loads.
     """
-    races = wh.table("races").join(wh.table("courses"), "course_id", "left").select("race_id", "post_time", "course_name")
-    until = wh.version(loaded.version)
-    added = wh.rows_since("runners", wh.version(loaded.version - 1) if loaded.counts["runners"] else until, until)
+    def stored(loaded: Loaded) -> DataFrame:
+        until = wh.version(loaded.version)
+        return wh.rows_since("runners", wh.version(loaded.version - 1) if loaded.counts["runners"] else until, until)
+
+    added = reduce(DataFrame.unionByName, [stored(loaded).withColumns({name: F.lit(value) for name, value in more.items()}) for loaded, more in parts])
     return (
-        added.join(wh.table("horses"), "horse_id").join(races, "race_id", "left")
-        .select("race_id", "cloth_number", "horse_name", "starting_price", "post_time", "course_name")
+        added.join(wh.table("races"), "race_id", "left").join(wh.table("horses"), "horse_id").join(wh.table("courses"), "course_id", "left")
+        .select(*parts[0][1], "race_id", "cloth_number", "horse_name", "starting_price", "post_time", "course_name")
     )
 
 

@@ -110,3 +110,12 @@ def test_new_runners_are_stored_in_the_order_they_were_found(spark, tmp_path):
     loads.load(wh, *_lines(spark, (0, 40)))
     stored = [(r.race_id, r.cloth_number, r.runner_id) for r in wh.table("runners").collect()]
     assert len(stored) == 400 and stored == sorted(stored) and [r[2] for r in stored] == list(range(1, 401))
+
+
+def test_runners_of_several_loads_are_looked_up_once(spark, tmp_path):
+    wh = Warehouse.open(spark, f"file://{tmp_path}/warehouse")
+    told = [(loads.load(wh, *_lines(spark, races)), {"run": run}) for run, races in ((1, (0, 3)), (2, (0, 5)))]
+    added = loads.runners_added(wh, *told)
+    assert added._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 3
+    assert {(r.run, r["count"]) for r in added.groupBy("run").count().collect()} == {(1, 30), (2, 20)}
+    assert added.where("race_id = 'R004' and cloth_number = 3").first()[:] == (2, "R004", 3, "Horse 5", "2/1", added.first().post_time, "Ascot")
