@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.conform import feed_rank, file_order, present
 from paddock.functions.names import normal_form
-from paddock.operators.keys import distinct_names, max_id, sent_whole, unseen
+from paddock.operators.keys import distinct_names, looked_up, max_id, sent_whole, unseen
 from paddock.operators.dedup import first_in_file_order
 from paddock.operators.staging import stage_racecards, stage_runners
 from paddock.operators.validation import checked_racecards, checked_runners, known_race_ids, passing, rejected_lines
@@ -76,7 +76,9 @@ def apply_corrections(wh: Warehouse, staged_cards: DataFrame, staged_runners: Da
         runs = passing(checked_runners(staged_runners, known_race_ids(staged_cards, races))).withColumnRenamed("cloth_int", "cloth_number")
         runs = _latest(runs.withColumn("new_price", _price("starting_price")), ["race_id", "cloth_number"], ["horse_name", "new_price"])
         runs = runs.withColumnRenamed("horse_name", "new_horse")
-        both = runners.withColumn("old_price", _price("starting_price")).join(runs, ["race_id", "cloth_number"]).join(horses, "horse_id", "left")
+        held = runners.select("runner_id", "race_id", "cloth_number", "horse_id", _price("starting_price").alias("old_price"))
+        # Horses and corrections are hashed, so that the many runners that meet them are not sorted.
+        both = held.join(runs, ["race_id", "cloth_number"]).join(looked_up(horses), "horse_id", "left").drop("horse_id")
         # Most runners are as last delivered, so only the others look up the id of their new horse.
         unlike = written(both.where(_differs("horse_name", "new_horse") | _differs("old_price", "new_price")), "runner-versions")
         new_horses = horses.select(F.col("horse_id").alias("new_horse_id"), F.col("horse_name").alias("new_horse"))
@@ -98,7 +100,7 @@ def apply_corrections(wh: Warehouse, staged_cards: DataFrame, staged_runners: Da
         if not run_fixes.isEmpty():
             fixes = run_fixes.select("runner_id", F.when(F.col("renamed"), F.col("new_horse_id")).alias("_horse"),
                                      _differs("old_price", "new_price").alias("_priced"), "new_price").distinct()
-            change.replace("runners", runners.join(fixes, "runner_id", "left").select(
+            change.replace("runners", runners.join(looked_up(fixes), "runner_id", "left").select(
                 "runner_id", "race_id", F.coalesce("_horse", "horse_id").alias("horse_id"), "cloth_number",
                 F.when(F.col("_priced"), F.col("new_price")).otherwise(F.col("starting_price")).alias("starting_price")))
         return change.append("value_changes", log)

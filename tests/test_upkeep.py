@@ -157,6 +157,40 @@ def test_corrections_look_up_new_horses_only_for_runners_that_differ(loaded, mon
     assert 0 < kept["runner-corrections"].count() <= kept["runner-versions"].count() < wh.table("runners").count()
 
 
+def test_corrections_sort_runners_neither_by_horse_nor_by_id(spark, loaded, monkeypatch):
+    wh, _, lines = loaded
+    plans, plan = {}, lambda df: df._jdf.queryExecution().executedPlan().toString()
+    real_written, real_replace = upkeep.written, warehouses.Change.replace
+    monkeypatch.setattr(upkeep, "written", lambda df, kind: plans.update({kind: plan(df)}) or real_written(df, kind))
+    monkeypatch.setattr(warehouses.Change, "replace", lambda change, name, rows: plans.update({name: plan(rows)}) or real_replace(change, name, rows))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if no table were small
+    try:
+        upkeep.apply_corrections(wh, *lines)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Sort [horse_id" not in plans["runner-versions"] and "Sort [runner_id" not in plans["runners"]
+
+
+def test_corrections_reach_repeated_entries_and_horses_without_a_name(spark, empty):
+    day = dt.date(2025, 1, 1)
+    empty.append("courses", courses(spark, "Ayr"))
+    empty.append("horses", spark.createDataFrame([(1, "Alder"), (2, "Birch")], "horse_id long, horse_name string"))
+    runners = [(1, "R1", 1, 1, "2/1"), (2, "R1", 1, 1, "2/1"), (3, "R1", 9, 2, None), (4, None, 1, 1, "1/1"), (5, "R1", None, 3, "nan"), (6, "R1", 2, 4, "5/1")]
+    empty.append("runners", spark.createDataFrame(runners, "runner_id long, race_id string, horse_id long, cloth_number int, starting_price string"))
+    cards = spark.createDataFrame([("source1", day, 1, "R1", "2025-01-09 12:00:00", "Ayr")],
+                                  "feed string, file_day date, seq long, race_id string, post_time string, course_name string")
+    lines = spark.createDataFrame(
+        [("source1", day, 1, "R1", "Birch", "1", "3/1"), ("source1", day, 2, "R1", "Alder", "2", "nan"), ("source1", day, 3, None, "Birch", "1", "9/1"),
+         ("source1", day, 4, "R1", "Birch", "3", None), ("source1", day, 5, "R1", "BIRCH", "4", "5/1")],
+        "feed string, file_day date, seq long, race_id string, horse_name string, cloth_number string, starting_price string")
+    told = upkeep.apply_corrections(empty, stage_racecards(cards), stage_runners(lines)).collect()
+    assert sorted(tuple(r)[1:] for r in told) == [
+        ("R1", 1, "horse_name", "Alder", "Birch"), ("R1", 1, "starting_price", "2/1", "3/1"), ("R1", 2, "horse_name", None, "Alder"), ("R1", 3, "horse_name", None, "Birch")]
+    assert sorted(map(tuple, empty.table("runners").collect())) == [
+        (1, "R1", 2, 1, "3/1"), (2, "R1", 2, 1, "3/1"), (3, "R1", 1, 2, None), (4, None, 1, 1, "1/1"), (5, "R1", 2, 3, "nan"), (6, "R1", 2, 4, "5/1")]
+
+
 def test_a_withdrawal_finds_added_rows_without_comparing_keys(loaded, monkeypatch):
     wh, before, lines = loaded
     monkeypatch.setattr(upkeep, "unseen", lambda *_: pytest.fail("compared the keys of all stored rows"))
