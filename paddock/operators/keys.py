load_sources_concurrently: read stored tables only for runners that can be admitted

Symptom: Two loads on one warehouse read far more rows than the feeds hold. Most are stored runners, read three times for every look at the waiting lines, even when none can be admitted.
Evidence: On 10 x sf0.1 one run read 225.6 million rows, shuffled 1,818 MB and took 2,529 s of JVM CPU per GB of input; on sf0.1 it read 28.1 million rows and shuffled 172 MB.
Fix: With no line to admit, the stored tables are left alone. Otherwise the lines are compared only with the stored runners of their races. A load that has to start again because the other one published first looks only for the horses it had found new, not through all lines again.
Effect: at 1 GB of input CPU 4452 -> 3598 s, shuffle 17.93 -> 14.19 GB, spill 0.00 -> 0.00 GB, read 11.97 -> 9.71 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 841 -> 841 MB; at 6 GB of input CPU 19813 -> 15527 s, shuffle 99.35 -> 75.53 GB, spill 0.00 -> 0.00 GB, read 68.21 -> 53.97 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 4610 -> 3528 s, shuffle 17.10 -> 13.57 GB, spill 0.16 -> 0.17 GB, read 11.68 -> 9.34 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 942 -> 942 MB.

@@ -89,6 +89,18 @@ def sent_whole(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= FEW_KEYS else keys
 
 
+def sharing(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The stored rows that have a value of ``column`` in common with ``rows``, which have few such values.
+
+    Those rows are written, so that the whole table is read once and only they
+    are moved afterwards. With more than ``FEW_KEYS`` values all stored rows come back.
+    """
+    values = written(rows.select(column).distinct(), "shared-values")
+    if values.count() > FEW_KEYS:
+        return stored
+    return written(stored.join(F.broadcast(values), column, "left_semi"), "sharing-rows")
+
+
 def looked_up(dimension: DataFrame) -> DataFrame:
     """A large dimension for a join with many rows, which then needs memory for its own names only.
 

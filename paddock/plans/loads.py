@@ -28,14 +28,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.operators.dedup import first_in_file_order, first_unstored
-from paddock.operators.keys import looked_up, max_id, new_dimension_rows, number_ranges, resolve_ids, sent_whole, unseen
+from paddock.operators.keys import looked_up, max_id, new_dimension_rows, number_ranges, resolve_ids, sent_whole, sharing, unseen
 from paddock.operators.staging import POSITION, stage_racecards, stage_runners
 from paddock.operators.validation import checked_fields, checked_racecards, checked_runners, known_race_ids, passing, rejected_lines
 from paddock.plans import feed_reports
 from paddock.session import fix, shared_folder, written
 from paddock.sources.feed_files import FEEDS, FeedFormat, numbered_feed_lines, require_fit
 from paddock.sources.tables import RACECARD_FEED, STORED_TABLES
-from paddock.sources.warehouse import Change, Warehouse
+from paddock.sources.warehouse import Change, Version, Warehouse
 
 LOAD_ORDER = ("courses", "horses", "races", "runners", "quarantine")
 ALL_STEPS = frozenset(LOAD_ORDER)
@@ -66,17 +66,18 @@ def new_races(valid_cards: DataFrame, stored_races: DataFrame, courses: DataFram
                                                           "course_name", "left")
 
 
-def new_runners(valid_runners: DataFrame, stored_runners: DataFrame) -> DataFrame:
+def new_runners(valid_runners: DataFrame, stored_runners: DataFrame, comparable: DataFrame | None = None) -> DataFrame:
     """race_id, cloth_number, horse_id, starting_price, runner_id for unstored keys.
 
     The lines carry their horse's id instead of its name, so that little has to
     move to find each key's first line, and the rows can be stored in the order
     of their keys. Runner ids continue above the largest stored id, ranked by
-    (race_id, cloth_number), so they do not depend on partitioning.
+    (race_id, cloth_number), so they do not depend on partitioning. Where only
+    some stored runners can have the lines' keys, ``comparable`` holds those.
     """
     key = ["race_id", "cloth_number"]
     rows = valid_runners.withColumnRenamed("cloth_int", "cloth_number")
-    fresh = first_unstored(rows, stored_runners, key, ["horse_id", "starting_price"])
+    fresh = first_unstored(rows, stored_runners if comparable is None else comparable, key, ["horse_id", "starting_price"])
     return number_ranges(fresh, key, "runner_id", max_id(stored_runners, "runner_id"))
 
 
@@ -93,14 +94,15 @@ def _require_none(df: DataFrame, condition: Column, what: str) -> None:
 
 def add_new_rows(change: Change, staged_cards: DataFrame, staged_runners: DataFrame, steps: Iterable[str] = ALL_STEPS,
                  quarantine_of: tuple[str, ...] = ("racecard_feed", "runner_feed"), horse_names: DataFrame | None = None,
-                 on_written: Callable[[str], None] | None = None, races_known: bool = False) -> Loaded:
+                 on_written: Callable[[str], None] | None = None, races_known: bool = False, few_lines: bool = False) -> Loaded:
     """Write and check the new rows of each table in ``steps`` as part of ``change``, which stays unpublished.
 
     ``quarantine_of`` names the feed tables whose rejected lines the
     quarantine step takes. ``horse_names`` (rows with a horse_name column)
     supplies the horse candidates when they are not just ``staged_runners``.
     ``on_written`` hears of each table whose rows have been written.
-    ``races_known`` says that no runner line is of an unknown race.
+    ``races_known`` says that no runner line is of an unknown race, and
+    ``few_lines`` that there are far fewer runner lines than stored runners.
     """
     steps = frozenset(steps)
     spark = change.warehouse.spark
@@ -130,7 +132,8 @@ def add_new_rows(change: Change, staged_cards: DataFrame, staged_runners: DataFr
         rows["races"] = new_races(passing(checked_cards), races, courses)
         _require_none(add("races"), F.col("course_id").isNull(), "a new race names a course without an id")
     if "runners" in steps:
-        rows["runners"] = new_runners(resolve_ids(passing(checked_runs), looked_up(horses), "horse_name", "horse_id"), runners)
+        comparable = sharing(runners.select("race_id", "cloth_number"), staged_runners, "race_id") if few_lines else None
+        rows["runners"] = new_runners(resolve_ids(passing(checked_runs), looked_up(horses), "horse_name", "horse_id"), runners, comparable)
         _require_none(add("runners"), F.col("horse_id").isNull(), "a new runner names a horse without an id")
         rows["runners"] = rows["runners"].join(looked_up(horses.dropDuplicates(["horse_id"])), "horse_id", "left")
     if "quarantine" in steps:
@@ -145,8 +148,17 @@ def load(wh: Warehouse, staged_cards: DataFrame, staged_runners: DataFrame, step
          on_written: Callable[[str], None] | None = None, quarantine_of: tuple[str, ...] = ("racecard_feed", "runner_feed"),
          horse_names: DataFrame | None = None, races_known: bool = False) -> Loaded:
     """Write, check and publish one load."""
+    tried: tuple[Version, DataFrame] | None = None
+
     def add(change: Change) -> tuple[Loaded, Change]:
-        return add_new_rows(change, staged_cards, staged_runners, steps, quarantine_of, horse_names, on_written, races_known), change
+        nonlocal tried
+        names = horse_names
+        if tried is not None and change.still_has("horses", tried[0]):
+            names = tried[1]  # another job published first; names stored before that still are
+        loaded = add_new_rows(change, staged_cards, staged_runners, steps, quarantine_of, names, on_written, races_known)
+        if "horses" in loaded.rows:
+            tried = change.base, loaded.rows["horses"]
+        return loaded, change
 
     loaded, change = wh.apply(add)
     loaded.version = change.number
@@ -199,10 +211,12 @@ def admit_waiting_runners(wh: Warehouse, staged_runners: DataFrame) -> Loaded:
         places = sent_whole(written(waiting.select(*POSITION).distinct(), "waiting-lines"))
         lines = staged_runners.join(places, list(POSITION), "left_semi")
         ready = lines.join(change.before("races").select("race_id"), "race_id", "left_semi").transform(fix)
-        loaded = add_new_rows(change, stage_racecards(wh.spark.createDataFrame([], RACECARD_FEED)), ready, steps={"horses", "runners"})
-        if not ready.isEmpty():
-            settled = ready.select(F.lit("runner_feed").alias("feed_table"), *POSITION).distinct()
-            change.replace("quarantine", quarantine.join(settled, settled.columns, "left_anti"))
+        if ready.isEmpty():
+            return Loaded({}, {"horses": 0, "runners": 0}), change
+        no_cards = stage_racecards(wh.spark.createDataFrame([], RACECARD_FEED))
+        loaded = add_new_rows(change, no_cards, ready, steps={"horses", "runners"}, races_known=True, few_lines=True)
+        settled = ready.select(F.lit("runner_feed").alias("feed_table"), *POSITION).distinct()
+        change.replace("quarantine", quarantine.join(settled, settled.columns, "left_anti"))
         return loaded, change
 
     loaded, change = wh.apply(admit)

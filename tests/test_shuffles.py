@@ -119,3 +119,37 @@ def test_runners_of_several_loads_are_looked_up_once(spark, tmp_path):
     assert added._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 3
     assert {(r.run, r["count"]) for r in added.groupBy("run").count().collect()} == {(1, 30), (2, 20)}
     assert added.where("race_id = 'R004' and cloth_number = 3").first()[:] == (2, "R004", 3, "Horse 5", "2/1", added.first().post_time, "Ascot")
+
+
+def test_waiting_runners_are_compared_only_with_the_stored_runners_of_their_races(spark, tmp_path, monkeypatch):
+    wh = Warehouse.open(spark, f"file://{tmp_path}/warehouse")
+    (cards, _), (later, _), (_, runners) = (_lines(spark, races) for races in ((0, 2), (2, 4), (0, 4)))
+    loads.load(wh, cards, runners)
+    wh.append("runners", spark.createDataFrame([(100, "R002", 1, 3, None)], "runner_id long, race_id string, horse_id long, cloth_number int, starting_price string"))
+    compared, real = [], loads.first_unstored
+    monkeypatch.setattr(loads, "first_unstored", lambda rows, stored, *more: compared.append(stored.count()) or real(rows, stored, *more))
+    number = wh.version().number
+    assert loads.admit_waiting_runners(wh, runners).counts["runners"] == 0
+    assert (compared, wh.version().number, wh.table("quarantine").count()) == ([], number, 20)
+    loads.load(wh, later, runners.limit(0), steps={"courses", "races"})
+    assert loads.admit_waiting_runners(wh, runners).counts["runners"] == 19
+    assert (compared, wh.table("quarantine").count(), wh.table("runners").count()) == ([1], 0, 40)
+    assert wh.table("runners").where("race_id = 'R002' and cloth_number = 3").first().runner_id == 100
+
+
+def test_a_forestalled_load_looks_again_only_for_the_horses_it_found_new(spark, tmp_path, monkeypatch):
+    wh = Warehouse.open(spark, f"file://{tmp_path}/warehouse")
+    loads.load(wh, *_lines(spark, (0, 1)))
+    seen, real = [], loads.new_dimension_rows
+    monkeypatch.setattr(loads, "new_dimension_rows", lambda names, stored, column, *more: (
+        column == "horse_name" and seen.append(names.count())) or real(names, stored, column, *more))
+
+    def forestall(table):
+        if table == "runners" and len(seen) == 1:
+            wh.append("horses", spark.createDataFrame([(50, "Horse 20")], "horse_id long, horse_name string"))
+
+    loads.load(wh, *_lines(spark, (0, 5)), on_written=forestall)
+    assert seen == [50, 27]
+    horses = {r.horse_name: r.horse_id for r in wh.table("horses").collect()}
+    assert wh.table("horses").count() == len(horses) == 37 and horses["Horse 20"] == 50 and max(horses.values()) == 76
+    assert wh.table("runners").join(wh.table("horses"), "horse_id").count() == 50
