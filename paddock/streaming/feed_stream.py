@@ -20,6 +20,7 @@ of one batch load over the same lines.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -105,12 +106,20 @@ def _each_batch(wh: Warehouse, handle):
 # ---- loading -------------------------------------------------------------------------
 
 def load_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Load one micro-batch of envelope rows; hold back runner lines of races not known yet."""
+    """Load one micro-batch of envelope rows; hold back runner lines of races not known yet.
+
+    Every step of the load goes through the lines. They are typed once and kept
+    on the executors' disks until the batch is done, so its files aren't read again.
+    """
     cards, fresh = _split(batch)
-    runners = _runner_lines(wh, fresh, batch_id)
-    ready, waiting = _split_known(runners, known_race_ids(cards, wh.table("races")))
-    loads.load(wh, cards, ready.drop("batch_id"), horse_names=runners, races_known=True)
-    _hold(wh, waiting)
+    cards, runners = kept = [lines.persist(StorageLevel.DISK_ONLY) for lines in (cards, _runner_lines(wh, fresh, batch_id))]
+    try:
+        ready, waiting = _split_known(runners, known_race_ids(cards, wh.table("races")))
+        loads.load(wh, cards, ready.drop("batch_id"), horse_names=runners, races_known=True)
+        _hold(wh, waiting)
+    finally:
+        for lines in kept:
+            lines.unpersist()
 
 
 def finish_load(wh: Warehouse) -> None:

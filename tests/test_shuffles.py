@@ -1,5 +1,6 @@
 """Steps over all feed lines or runners that must not move, sort or add them up more than needed."""
 
+import datetime as dt
 import re
 
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from paddock.plans.delivery_reports import line_outcomes
 from paddock.plans.form_reports import runner_form_guide
 from paddock.sources.feed_files import numbered_feed_lines
 from paddock.sources.warehouse import Warehouse
+from paddock.streaming.feed_stream import load_batch
 
 
 def test_runner_lines_are_not_shuffled_to_find_unknown_races(spark):
@@ -153,3 +155,22 @@ def test_a_forestalled_load_looks_again_only_for_the_horses_it_found_new(spark,
     horses = {r.horse_name: r.horse_id for r in wh.table("horses").collect()}
     assert wh.table("horses").count() == len(horses) == 37 and horses["Horse 20"] == 50 and max(horses.values()) == 76
     assert wh.table("runners").join(wh.table("horses"), "horse_id").count() == 50
+
+
+def test_a_stream_reads_the_lines_of_a_batch_once_for_cards_and_once_for_runners(spark, tmp_path):
+    wh, day = Warehouse.open(spark, f"file://{tmp_path}/warehouse"), dt.date(2025, 1, 1)
+    runner = lambda seq, race, horse, cloth: ("runner_feed", "source1", day, seq, race, None, None, horse, cloth, "2/1")
+    lines = [("racecard_feed", "source1", day, 1, "R1", "2025-01-02 12:00:00", "Ayr", None, None, None),
+             ("racecard_feed", "source1", day, 2, "R3", None, "Ayr", None, None, None),
+             runner(1, "R1", "Alder", "1"), runner(1, "R1", "Alder", "1"), runner(2, "R1", "Birch", "1"), runner(3, "R2", "Cedar", "1"), runner(4, None, "Alder", "2")]
+    read = spark.sparkContext.accumulator(0)
+    batch = spark.createDataFrame(
+        spark.sparkContext.parallelize(lines, 1).map(lambda line: read.add(1) or line),
+        "feed_table string, feed string, file_day date, seq long, race_id string, post_time string, course_name string, horse_name string, cloth_number string, starting_price string")
+    kept = spark.sparkContext._jsc.getPersistentRDDs().size()
+    load_batch(wh, batch, 0)
+    assert read.value == 2 * len(lines)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
+    names = ("courses", "horses", "races", "runners", "quarantine", "pending_runners")
+    assert wh.row_counts(names) == dict(zip(names, (1, 3, 1, 1, 2, 1)))
+    assert wh.table("horses").join(wh.table("runners"), "horse_id").first().horse_name == "Alder"
